@@ -116,13 +116,15 @@ def link_delta(
 
 
 def latest_stored(stored: DataFrame, parent: str) -> DataFrame:
-    """Per key, the ``valid_from`` and fingerprint of its latest stored version.
+    """Per key, the ``valid_from``, fingerprint and deletion flag of its latest version.
 
     Ties at the greatest ``valid_from`` cannot arise from these loaders; if
     they do, the greatest fingerprint among them is taken.
     """
+    deleted = F.coalesce(F.col("is_deleted"), F.lit(False))
     return stored.groupBy(parent).agg(
-        F.max(F.struct(F.col("valid_from"), F.col("hashdiff"))).alias("_latest")
+        F.max(F.struct(F.col("valid_from"), F.col("hashdiff"), deleted.alias("deleted")))
+        .alias("_latest")
     )
 
 
@@ -134,7 +136,8 @@ def satellite_changes(
     """Every kept row of the runs with its outcome in ``_status``.
 
     ``insert`` rows are new versions, ``refused`` rows are stale changes and
-    ``unchanged`` rows match the key's latest version.
+    ``unchanged`` rows match the key's latest version.  History is read as key,
+    ``valid_from``, fingerprint and deletion flag only.
     """
     rows = kept.select(
         F.col(spec.parent),
@@ -145,7 +148,8 @@ def satellite_changes(
     if stored is not None:
         rows = rows.join(latest_stored(stored, spec.parent), spec.parent, "left")
         last_ts = F.col("_latest.valid_from")
-        last_hash = F.col("_latest.hashdiff")
+        # A deleted latest version matches nothing, so a returning key is re-inserted.
+        last_hash = F.when(~F.col("_latest.deleted"), F.col("_latest.hashdiff"))
     else:
         rows = rows.withColumn("_latest", F.lit(None))
         last_ts = F.lit(None).cast("timestamp")
@@ -164,7 +168,7 @@ def satellite_changes(
     )
     previous = F.when(prev_fresh, F.col("_prev_hash")).otherwise(last_hash)
     status = (
-        F.when(stale & (F.col("hashdiff") != last_hash), F.lit(REFUSED))
+        F.when(stale & ~F.col("hashdiff").eqNullSafe(last_hash), F.lit(REFUSED))
         .when(stale, F.lit(UNCHANGED))
         .when(previous.isNull() | (F.col("hashdiff") != previous), F.lit(INSERT))
         .otherwise(F.lit(UNCHANGED))

@@ -11,6 +11,7 @@ is harmless because every load is idempotent.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
@@ -140,29 +141,116 @@ def _delta(
     return satellite_rows(changes, spec, src_name, open_end), changes
 
 
+class LazyVault(Mapping[str, DataFrame]):
+    """Vault tables as lazy DataFrames: each table's delta for all rows of ``sources``.
+
+    With no stored vault this is the content of each table after a full load
+    into an empty vault, without writing anything.  A table's plan is built on
+    first use, and the tables of one stage share its staged and kept rows.
+    """
+
+    def __init__(
+        self,
+        sources: Mapping[str, DataFrame],
+        vault: Vault | None = None,
+        model: VaultModel = ORDER_VAULT,
+        src_name: str = "erp",
+        open_end: datetime | None = None,
+    ):
+        from vaultweave.model import OPEN_END
+
+        self._sources = sources
+        self._vault = vault
+        self._model = model
+        self._src_name = src_name
+        self._open_end = open_end or OPEN_END
+        self._stages: dict[str, tuple[DataFrame, DataFrame]] = {}
+        self._tables: dict[str, DataFrame] = {}
+
+    def _stage(self, name: str) -> tuple[DataFrame, DataFrame]:
+        if name not in self._stages:
+            spec = self._model.stage(name)
+            staged = stage(self._sources[spec.source], spec, for_loading=True)
+            self._stages[name] = (staged, keep_one_per_run(staged, spec))
+        return self._stages[name]
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            spec = self._model.spec(table)
+            staged, kept = self._stage(spec.stage)
+            stored = self._vault.table(table) if self._vault is not None else None
+            self._tables[table] = _delta(
+                spec, staged, kept, stored, self._src_name, self._open_end
+            )[0]
+        return self._tables[table]
+
+    def __iter__(self):
+        return iter(self._model.table_names)
+
+    def __len__(self) -> int:
+        return len(self._model.table_names)
+
+
 def table_frames(
     sources: Mapping[str, DataFrame],
     vault: Vault | None,
     model: VaultModel = ORDER_VAULT,
     src_name: str = "erp",
     open_end: datetime | None = None,
-) -> dict[str, DataFrame]:
-    """Lazy delta of every vault table for all rows of ``sources`` onto ``vault``.
+) -> LazyVault:
+    """Lazy delta of every vault table for all rows of ``sources`` onto ``vault``."""
+    return LazyVault(sources, vault, model, src_name, open_end)
+
+
+def stage_model(model: VaultModel, stage_name: str) -> VaultModel:
+    """The part of ``model`` fed by one stage."""
+    return VaultModel(
+        tuple(s for s in model.stages if s.name == stage_name),
+        tuple(h for h in model.hubs if h.stage == stage_name),
+        tuple(lk for lk in model.links if lk.stage == stage_name),
+        tuple(st for st in model.satellites if st.stage == stage_name),
+    )
+
 
-    With no vault this is the content of each table after a full load into an
-    empty vault, as DataFrames, without writing anything.
+class MaterializedVault(Mapping[str, DataFrame]):
+    """A stored vault holding every run of ``sources``, loaded one stage at a time on demand.
+
+    Reading a table loads (once) all tables of its stage with :func:`load_runs`
+    and then reads them back from storage, so queries over "the vault after a
+    full load" read stored Parquet, column-pruned, instead of recomputing loads.
     """
-    from vaultweave.model import OPEN_END
-
-    end = open_end or OPEN_END
-    frames: dict[str, DataFrame] = {}
-    for spec in model.stages:
-        staged = stage(sources[spec.source], spec, for_loading=True)
-        kept = keep_one_per_run(staged, spec)
-        for table in model.tables_of_stage(spec.name):
-            stored = vault.table(table.name) if vault is not None else None
-            frames[table.name] = _delta(table, staged, kept, stored, src_name, end)[0]
-    return frames
+
+    def __init__(self, vault: Vault, sources: Mapping[str, DataFrame],
+                 model: VaultModel = ORDER_VAULT):
+        self.vault = vault
+        self._sources = sources
+        self._model = model
+        self._runs: list[RunContext] | None = None
+        self._loaded: set[str] = set()
+        self._lock = threading.Lock()
+
+    @property
+    def runs(self) -> list[RunContext]:
+        if self._runs is None:
+            self._runs = discover_runs(self._sources)
+        return self._runs
+
+    def load(self, stage_names: Iterable[str]) -> None:
+        with self._lock:
+            todo = [s for s in stage_names if s not in self._loaded]
+            for name in todo:
+                load_runs(self.vault, self._sources, self.runs, stage_model(self._model, name))
+                self._loaded.add(name)
+
+    def __getitem__(self, table: str) -> DataFrame:
+        self.load([self._model.spec(table).stage])
+        return self.vault.table(table)
+
+    def __iter__(self):
+        return iter(self._model.table_names)
+
+    def __len__(self) -> int:
+        return len(self._model.table_names)
 
 
 @dataclass

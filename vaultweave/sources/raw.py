@@ -8,7 +8,7 @@ column or a column of another type fails the read before any data is scanned.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,21 +118,35 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(raw_schema(table)).parquet(path)
 
 
-@dataclass(frozen=True)
-class RawSources:
-    """The eight raw tables of one source folder, read lazily."""
+class RawSources(Mapping[str, DataFrame]):
+    """The eight raw tables of one source folder; each is opened and checked on first use."""
 
-    spark: SparkSession
-    source_dir: str
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_COLUMNS:
+            raise KeyError(name)
+        if name not in self._tables:
+            self._tables[name] = read_raw(self.spark, self.source_dir, name)
+        return self._tables[name]
+
+    def __iter__(self):
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.source_dir, name)
+        return self[name]
 
-    def all(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in RAW_TABLES}
+    def all(self) -> RawSources:
+        return self
 
 
-def source_scan(sources: dict[str, DataFrame]) -> DataFrame:
+def source_scan(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per raw table and column: position, declared type, non-NULL count.
 
     Each table is scanned once; its column counts are one aggregate, unpivoted

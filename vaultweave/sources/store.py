@@ -23,6 +23,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def listing(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, length, modification time) of every file under ``paths``, sorted.
+
+    Two equal listings mean the same immutable input files.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        if not fs.exists(hadoop_path):
+            continue
+        found = fs.listFiles(hadoop_path, True)
+        while found.hasNext():
+            status = found.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(files))
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns matched by name, in stored order and stored types; fails on a missing one."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]
