@@ -14,13 +14,15 @@ import threading
 import uuid
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.operators import reading, relationships, slicing
 from vaultweave.operators.audit import ingest_validation, integrity_audit, null_key_rows
 from vaultweave.operators.loaders import hub_delta, keep_one_per_run
-from vaultweave.operators.staging import add_hashdiffs, add_hub_keys, add_link_keys, stage
+from vaultweave.operators import staging
+from vaultweave.operators.staging import stage
 from vaultweave.plans import loads, mart
 from vaultweave.plans.order_model import ORDER_VAULT
 from vaultweave.sources import raw
@@ -137,27 +139,27 @@ def batch_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 
-def add_hub_keys_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def add_hub_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order rows with the hash keys of the order and its customer."""
     orders = raw.read_raw(spark, source_dir, "raw_orders").select("orderkey", "custkey", "extract_ts")
-    return add_hub_keys(orders, {"hk_order": "orderkey", "hk_customer": "custkey"})
+    return staging.add_hub_keys(orders, {"hk_order": "orderkey", "hk_customer": "custkey"})
 
 
-def add_link_keys_lineitem(spark: SparkSession, source_dir: str) -> DataFrame:
+def add_link_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line rows with hub keys, the part-supplier link key and the line link key."""
     lines = raw.read_raw(spark, source_dir, "raw_lineitem").select(
         "orderkey", "partkey", "suppkey", "linenumber", "extract_ts"
     )
-    lines = add_hub_keys(lines, {"hk_order": "orderkey", "hk_part": "partkey",
+    lines = staging.add_hub_keys(lines, {"hk_order": "orderkey", "hk_part": "partkey",
                                  "hk_supplier": "suppkey"})
-    lines = add_link_keys(lines, "hlk_part_supplier", ["hk_part", "hk_supplier"])
-    return add_link_keys(lines, "hlk_lineitem", ["hk_order", "hlk_part_supplier"], ["linenumber"])
+    lines = staging.add_link_keys(lines, "hlk_part_supplier", ["hk_part", "hk_supplier"])
+    return staging.add_link_keys(lines, "hlk_lineitem", ["hk_order", "hlk_part_supplier"], ["linenumber"])
 
 
-def add_hashdiffs_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def add_hashdiffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer rows with the fingerprints of stable attributes and of the balance."""
     customers = raw.read_raw(spark, source_dir, "raw_customer")
-    fingerprinted = add_hashdiffs(
+    fingerprinted = staging.add_hashdiffs(
         customers,
         {
             "hashdiff_main": ["name", "address", "phone", "mktsegment", "comment"],
@@ -536,12 +538,26 @@ def table_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def dated_load(vault: Vault, src, load_date: date | None, runs=None) -> loads.LoadReport:
+    """Slice the extracts for one order date (all orders when None) and load the slices.
+
+    Each slice has several readers (the next slice, its stage, the NULL-key
+    count), so slices are persisted for the run and released afterwards.
+    """
+    runs = runs or loads.discover_runs(src, load_date=load_date)
+    sliced = slicing.slice_sources(src, load_date)
+    for df in sliced.values():
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return loads.load_runs(vault, sliced, runs)
+    finally:
+        for df in sliced.values():
+            df.unpersist()
+
+
 def _dated_load(spark: SparkSession, source_dir: str, load_date: date | None, name: str):
-    src = sources(spark, source_dir)
-    runs = loads.discover_runs(src, load_date=load_date)
     vault = loads.open_vault(spark, work_location(spark, name))
-    sliced = slicing.slice_sources(src, load_date)
-    return loads.load_runs(vault, sliced, runs).frame(spark)
+    return dated_load(vault, sources(spark, source_dir), load_date).frame(spark)
 
 
 def vault_load_by_date(spark: SparkSession, source_dir: str,

@@ -202,13 +202,14 @@ def table_frames(
     return LazyVault(sources, vault, model, src_name, open_end)
 
 
-def stage_model(model: VaultModel, stage_name: str) -> VaultModel:
-    """The part of ``model`` fed by one stage."""
+def stage_model(model: VaultModel, *stage_names: str) -> VaultModel:
+    """The part of ``model`` fed by the named stages."""
+    names = set(stage_names)
     return VaultModel(
-        tuple(s for s in model.stages if s.name == stage_name),
-        tuple(h for h in model.hubs if h.stage == stage_name),
-        tuple(lk for lk in model.links if lk.stage == stage_name),
-        tuple(st for st in model.satellites if st.stage == stage_name),
+        tuple(s for s in model.stages if s.name in names),
+        tuple(h for h in model.hubs if h.stage in names),
+        tuple(lk for lk in model.links if lk.stage in names),
+        tuple(st for st in model.satellites if st.stage in names),
     )
 
 
@@ -236,11 +237,12 @@ class MaterializedVault(Mapping[str, DataFrame]):
         return self._runs
 
     def load(self, stage_names: Iterable[str]) -> None:
+        """Load the named stages not loaded yet, as concurrent jobs."""
         with self._lock:
-            todo = [s for s in stage_names if s not in self._loaded]
-            for name in todo:
-                load_runs(self.vault, self._sources, self.runs, stage_model(self._model, name))
-                self._loaded.add(name)
+            todo = [s for s in dict.fromkeys(stage_names) if s not in self._loaded]
+            if todo:
+                load_runs(self.vault, self._sources, self.runs, stage_model(self._model, *todo))
+                self._loaded.update(todo)
 
     def __getitem__(self, table: str) -> DataFrame:
         self.load([self._model.spec(table).stage])
