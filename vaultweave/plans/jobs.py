@@ -27,6 +27,7 @@ from vaultweave.plans import loads, mart
 from vaultweave.plans.order_model import ORDER_VAULT
 from vaultweave.sources import raw
 from vaultweave.sources.store import Vault, listing, replace_table
+from vaultweave.streaming import continuous
 
 UTC = timezone.utc
 
@@ -576,3 +577,19 @@ def vault_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     vault = full_vault(spark, source_dir)
     vault.load(s.name for s in ORDER_VAULT.stages)
     return integrity_audit(vault, ORDER_VAULT)
+
+
+def continuous_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the extract files into an empty vault, stop, restart; rows inserted per table.
+
+    The restart finds no new file, so it must load nothing: the report equals a
+    full load's.
+    """
+    vault = loads.open_vault(spark, work_location(spark, "continuous_vault_load"))
+    checkpoints = work_location(spark, "continuous_vault_load_checkpoints")
+    landing = continuous.landing_of_source_folder(spark, source_dir)
+    for _ in range(2):
+        continuous.run_until_caught_up(
+            continuous.start_continuous_load(spark, landing, vault, checkpoints)
+        )
+    return continuous.inserted_per_table(vault)

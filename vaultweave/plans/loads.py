@@ -311,6 +311,14 @@ def _log_path(vault: Vault) -> str:
     return f"{vault.location}/_load_log"
 
 
+def load_log(vault: Vault) -> DataFrame:
+    """Every commit recorded in the vault's load log (empty before the first load)."""
+    path = _log_path(vault)
+    if not path_exists(vault.spark, path):
+        return vault.spark.createDataFrame([], LOG_SCHEMA)
+    return vault.spark.read.schema(LOG_SCHEMA).parquet(f"{path}/*")
+
+
 def committed(vault: Vault) -> set[tuple[int, int, str]]:
     """(first run, last run, table) of every commit in the vault's load log."""
     path = _log_path(vault)
