@@ -15,7 +15,7 @@ import uuid
 from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultweave.operators import reading, relationships, slicing
@@ -593,3 +593,70 @@ def continuous_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
             continuous.start_continuous_load(spark, landing, vault, checkpoints)
         )
     return continuous.inserted_per_table(vault)
+
+
+def backfill_by_date(vault: Vault, src) -> loads.LoadReport:
+    """The vault as loading every order date in turn, oldest first, leaves it.
+
+    A dated load slices customers, suppliers, parts, pairs, nations, regions and
+    lines by key, so the first date that reaches a key loads all of that key's
+    rows and later dates replay the same rows, which adds nothing.  Orders are
+    sliced by their order date instead: an order's rows of one date are loaded
+    only after its rows of every earlier date.  So the other stages are loaded
+    once from the slices of all orders with a date, and the order stage in one
+    pass per date rank within an order (one pass unless orders change date);
+    the end state is the same as one dated load per date, ascending.
+    """
+    orders = src["raw_orders"].where(F.col("orderdate").isNotNull())
+    ranked = orders.withColumn(
+        "_date_rank",
+        F.dense_rank().over(Window.partitionBy("orderkey").orderBy("orderdate")),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    runs = loads.discover_runs(src)
+    try:
+        reached = {**dict(src.items()), "raw_orders": orders}
+        others = [s.name for s in ORDER_VAULT.stages if s.source != "raw_orders"]
+        report = dated_load_parts(vault, reached, runs, others)
+        passes = ranked.agg(F.max("_date_rank").alias("n")).first().n or 0
+        order_stage = loads.stage_model(ORDER_VAULT, "stage_order")
+        for rank in range(1, passes + 1):
+            rows = ranked.where(F.col("_date_rank") == rank).drop("_date_rank")
+            part = loads.load_runs(vault, {"raw_orders": rows}, runs, order_stage)
+            for name, result in part.tables.items():
+                report.tables[name].rows_inserted += result.rows_inserted
+                report.tables[name].rows_refused += result.rows_refused
+        return report
+    finally:
+        ranked.unpersist()
+
+
+def dated_load_parts(vault: Vault, src, runs, stage_names) -> loads.LoadReport:
+    """Load the given stages from the slices of every order in ``src``."""
+    sliced = slicing.slice_sources(src, None)
+    for df in sliced.values():
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = loads.load_runs(vault, sliced, runs, loads.stage_model(ORDER_VAULT, *stage_names))
+    finally:
+        for df in sliced.values():
+            df.unpersist()
+    full = loads.LoadReport({t: loads.TableResult(t) for t in ORDER_VAULT.table_names},
+                            report.null_key_rows, report.runs)
+    for name, result in report.tables.items():
+        full.tables[name] = result
+    return full
+
+
+def date_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of every hub and link after loading each order date in turn."""
+    vault = loads.open_vault(spark, work_location(spark, "date_backfill"))
+    backfill_by_date(vault, sources(spark, source_dir))
+    parts = [
+        vault.table(t.name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(t.name).alias("table_name"), F.col("rows").cast("bigint"))
+        for t in (*ORDER_VAULT.hubs, *ORDER_VAULT.links)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
