@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultweave.operators import reading, relationships, slicing
+from vaultweave.operators import deletions, reading, relationships, slicing
 from vaultweave.operators.audit import ingest_validation, integrity_audit, null_key_rows
 from vaultweave.operators.loaders import hub_delta, keep_one_per_run
 from vaultweave.operators import staging
@@ -660,3 +660,55 @@ def date_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def apply_snapshot(vault: Vault, snapshot, run, stage_names) -> dict[str, int]:
+    """Write deletion markers for keys missing from a full snapshot taken at ``run``.
+
+    ``snapshot`` holds the raw tables of that snapshot.  Returns the markers
+    written per satellite.  Keys that come back later are re-inserted by the
+    ordinary loads, since a deleted version matches no incoming row.
+    """
+    written = {}
+    for stage_name in stage_names:
+        spec = ORDER_VAULT.stage(stage_name)
+        staged = stage(snapshot[spec.source], spec, for_loading=True)
+        keys = keep_one_per_run(staged, spec).select(spec.key)
+        for sat in ORDER_VAULT.satellites:
+            if sat.stage == stage_name:
+                marks = deletions.deletion_markers(vault.table(sat.name), keys, sat, run)
+                written[sat.name] = vault.append(sat.name, marks)
+    return written
+
+
+def deletion_markers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deletion markers of customers and orders from the full first extract.
+
+    The first batch is the one full snapshot of the source; later batches omit
+    unchanged keys, so only the first may mark keys as deleted.  The vault is
+    loaded up to the snapshot, the markers are written, and the remaining
+    batches are loaded on top, re-inserting any marked key that comes back.
+    Output: per satellite, markers written and keys current at the end.
+    """
+    src = sources(spark, source_dir)
+    runs = loads.discover_runs(src)
+    stages = ("stage_customer", "stage_order")
+    model = loads.stage_model(ORDER_VAULT, *stages)
+    vault = loads.open_vault(spark, work_location(spark, "deletion_markers"))
+    first = runs[0]
+    loads.load_runs(vault, src, runs[:1], model)
+    snapshot = {name: src[name].where(F.col("extract_ts") == F.lit(first.load_ts))
+                for name in ("raw_customer", "raw_orders")}
+    written = apply_snapshot(vault, snapshot, first, stages)
+    loads.load_runs(vault, src, runs[1:], model)
+    parts = []
+    for sat in model.satellites:
+        cur = reading.current(vault.table(sat.name), sat.parent)
+        parts.append(cur.agg(F.countDistinct(sat.parent).alias("current_keys")).select(
+            F.lit(sat.name).alias("table_name"),
+            F.lit(written.get(sat.name, 0)).cast("bigint").alias("markers_written"),
+            F.col("current_keys").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
