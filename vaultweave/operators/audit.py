@@ -34,34 +34,39 @@ def ingest_validation(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     ``repeated_rows`` is rows minus distinct rows over all columns;
     ``conflicting_keys`` counts (non-NULL key, batch) groups holding two or more
-    distinct rows.  Both come from one aggregate over the distinct rows and
-    their multiplicities.
+    distinct rows.  Both come from aggregates over the distinct rows and their
+    multiplicities; each aggregate is partial before its shuffle, so a key sent
+    many times in one batch costs one row per task.  The two one-row results
+    are combined by a union and a sum.
     """
+    metrics = ("rows_read", "null_key_rows", "repeated_rows", "conflicting_keys")
     parts = []
     for table, keys in RAW_KEYS.items():
         df = sources[table]
         columns = [c for c, _ in RAW_COLUMNS[table]]
-        group = Window.partitionBy(*keys, "extract_ts")
-        distinct_rows = (
-            df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("_versions", F.count(F.lit(1)).over(group))
-            .withColumn("_first", F.row_number().over(group.orderBy(*columns)) == 1)
+        distinct_rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+        totals = distinct_rows.agg(
+            F.sum("copies").alias("rows_read"),
+            F.sum(F.when(_null_key(keys), F.col("copies"))).alias("null_key_rows"),
+            (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
+            F.lit(0).alias("conflicting_keys"),
         )
-        conflict = ~_null_key(keys) & (F.col("_versions") >= 2) & F.col("_first")
-        parts.append(
-            distinct_rows.agg(
-                F.sum("copies").alias("rows_read"),
-                F.sum(F.when(_null_key(keys), F.col("copies"))).alias("null_key_rows"),
-                (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-                F.count(F.when(conflict, 1)).alias("conflicting_keys"),
-            ).select(
-                F.lit(table).alias("table_name"),
-                *[
-                    F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                    for c in ("rows_read", "null_key_rows", "repeated_rows", "conflicting_keys")
-                ],
+        conflicts = (
+            distinct_rows.where(~_null_key(keys))
+            .groupBy(*keys, "extract_ts")
+            .agg(F.count(F.lit(1)).alias("versions"))
+            .agg(
+                F.lit(0).alias("rows_read"),
+                F.lit(0).alias("null_key_rows"),
+                F.lit(0).alias("repeated_rows"),
+                F.count(F.when(F.col("versions") >= 2, 1)).alias("conflicting_keys"),
             )
         )
+        parts.append(
+            totals.unionByName(conflicts).agg(
+                *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in metrics]
+            ).select(F.lit(table).alias("table_name"), *metrics)
+        )
     return _union(parts)
 
 
@@ -92,11 +97,9 @@ def integrity_audit(tables: Mapping[str, DataFrame], model: VaultModel) -> DataF
         parts.append(_row("duplicate_key", name, "",
                           t.agg((F.count(F.lit(1)) - F.countDistinct(key)).alias("v"))))
     for sat in model.satellites:
-        t = tables[sat.name]
-        dup = t.groupBy(sat.parent, "valid_from").agg(F.count(F.lit(1)).alias("n")).agg(
-            F.sum(F.col("n") - 1).alias("v"))
-        parts.append(_row("duplicate_version", sat.name, "", dup))
-        parts.append(_row("repeated_hashdiff", sat.name, "", _repeated_hashdiff(t, sat)))
+        checks = _version_checks(tables[sat.name], sat)
+        for check in ("duplicate_version", "repeated_hashdiff"):
+            parts.append(_row(check, sat.name, "", checks.select(F.col(check).alias("v"))))
     key_of = {name: key for name, key in keyed}
     for link in model.links:
         t = tables[link.name]
@@ -117,11 +120,24 @@ def integrity_audit(tables: Mapping[str, DataFrame], model: VaultModel) -> DataF
     return _union(parts)
 
 
-def _repeated_hashdiff(sat_rows: DataFrame, sat: SatelliteSpec) -> DataFrame:
-    """Versions whose fingerprint equals the same key's previous version."""
-    window = Window.partitionBy(sat.parent).orderBy("valid_from")
+def _version_checks(sat_rows: DataFrame, sat: SatelliteSpec) -> DataFrame:
+    """Duplicate versions and repeated fingerprints of one satellite, in one window pass.
+
+    Rows are ordered per key by ``valid_from`` (then fingerprint, so the count
+    is fixed): a row with the same ``valid_from`` as the previous row of its
+    key is a duplicate version (rows minus distinct (key, ``valid_from``)), and
+    a row with the same fingerprint as the previous version repeats it.
+    Versions per key are bounded by the number of loaded runs.
+    """
+    window = Window.partitionBy(sat.parent).orderBy("valid_from", "hashdiff")
     return (
         sat_rows.select(sat.parent, "valid_from", "hashdiff")
-        .withColumn("_prev", F.lag("hashdiff").over(window))
-        .agg(F.count(F.when(F.col("_prev") == F.col("hashdiff"), 1)).alias("v"))
+        .withColumns({
+            "_prev_from": F.lag("valid_from").over(window),
+            "_prev_hash": F.lag("hashdiff").over(window),
+        })
+        .agg(
+            F.count(F.when(F.col("_prev_from") == F.col("valid_from"), 1)).alias("duplicate_version"),
+            F.count(F.when(F.col("_prev_hash") == F.col("hashdiff"), 1)).alias("repeated_hashdiff"),
+        )
     )
