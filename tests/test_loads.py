@@ -160,15 +160,17 @@ def new_vault(spark):
     return loads.open_vault(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/vault")
 
 
-@pytest.mark.parametrize("runs_per_commit", [None, 1, 4])
-def test_load_equals_run_by_run(spark, runs_per_commit):
+@pytest.mark.parametrize("runs_per_commit,materialize",
+                         [(None, "persist"), (1, "persist"), (4, "checkpoint")])
+def test_load_equals_run_by_run(spark, runs_per_commit, materialize):
     from vaultweave.sources.raw import RawSources
 
     rows = make_batches(seed=7)
     src = RawSources(spark, write_sources(spark, rows))
     runs = loads.discover_runs(src)
     vault = new_vault(spark)
-    report = loads.load_runs(vault, src, runs, customer_model(), runs_per_commit=runs_per_commit)
+    report = loads.load_runs(vault, src, runs, customer_model(), runs_per_commit=runs_per_commit,
+                             materialize=materialize)
     expected, inserted = brute_force_load(rows)
     assert _aware(spark_state(vault)) == _aware(expected)
     assert report.tables["hub_customer"].rows_inserted == inserted["hub"]

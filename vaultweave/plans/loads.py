@@ -357,6 +357,7 @@ def load_runs(
     write: bool = True,
     resume: bool = False,
     parallel_stages: int = 8,
+    materialize: str = "persist",
 ) -> LoadReport:
     """Load ``runs`` in ascending order from ``sources`` into ``vault``.
 
@@ -365,6 +366,12 @@ def load_runs(
     says what would be inserted and refused.  With ``resume`` a table already
     committed for a group, per the load log, is skipped.
 
+    The kept rows of a stage feed several tables, so they are computed once:
+    ``materialize="persist"`` keeps them in executor memory and disk (a lost
+    executor's part is recomputed from the extracts); ``"checkpoint"`` writes
+    them to the session's shared checkpoint folder and cuts their lineage,
+    for large commit groups where recomputation would be costly.
+
     The tables of one stage depend only on that stage's raw table, so up to
     ``parallel_stages`` stages are loaded as concurrent Spark jobs; small tables
     then no longer wait for the large ones.
@@ -391,7 +398,10 @@ def load_runs(
                 return []
             staged = stage(in_group[spec.source], spec, for_loading=True)
             kept = keep_one_per_run(staged, spec).repartition(spec.key)
-            kept.persist(StorageLevel.MEMORY_AND_DISK)
+            if materialize == "checkpoint":
+                kept = kept.checkpoint(eager=True)
+            else:
+                kept.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 results = [
                     _load_table(vault, t, kept, group[0].src_name, group[0].open_end, write)
