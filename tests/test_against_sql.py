@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL run by DuckDB."""
+"""Every job with expected-result SQL gives the same rows as that SQL run by DuckDB."""
 
 from __future__ import annotations
 
