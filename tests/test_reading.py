@@ -129,3 +129,67 @@ def test_mart_edge_cases_against_brute_force(spark):
     assert by_name[("ALPHA", "Other")] == (2, 637794.0)
     # Two customers sharing name and nation merge; their shared order counts once.
     assert by_name[("ALPHA", "Twin")] == (1, 20.0)
+
+
+HUB = "k binary, load_dts timestamp"
+
+
+def _pit_by_hand(hub, sats, t):
+    """Point-in-time rows computed one key at a time in plain Python."""
+    out = {}
+    for key, loaded in hub:
+        if loaded > t:
+            continue
+        row = []
+        for rows in sats.values():
+            versions = [(vf, d) for k, vf, _, d in rows if k == key and vf <= t]
+            if not versions:
+                row.append(None)
+                continue
+            top = max(vf for vf, _ in versions)
+            live = [d for vf, d in versions if vf == top and not d]
+            row.append(top if live else None)
+        out[key] = tuple(row)
+    return out
+
+
+def test_point_in_time_matches_a_key_by_key_computation(spark):
+    hub = [(b"a", ts(1)), (b"b", ts(2)), (b"c", ts(9)), (b"d", ts(1)), (b"e", ts(3))]
+    sats = {
+        "s1": [(b"a", ts(1), "x", False), (b"a", ts(4), "y", False), (b"a", ts(7), "z", False),
+               (b"b", ts(2), "p", False), (b"b", ts(5), "gone", True),
+               (b"d", ts(4), "t1", False), (b"d", ts(4), "t2", True),
+               (b"e", ts(3), "n", None), (b"orphan", ts(1), "o", False)],
+        "s2": [(b"a", ts(6), "late", False), (b"b", ts(2), "q", False), (b"b", ts(2), "q", False),
+               (b"c", ts(9), "w", False), (b"e", ts(4), "del", True)],
+    }
+    tables = {name: sat_rows(spark, rows) for name, rows in sats.items()}
+    hub_df = spark.createDataFrame([(bytearray(k), t) for k, t in hub], HUB)
+    for t in (ts(1), ts(4), ts(5), ts(6), ts(10)):
+        got = {
+            bytes(r.k): (r.s1_ldts, r.s2_ldts)
+            for r in reading.point_in_time(hub_df, "k", tables, t).collect()
+        }
+        got = {k: tuple(v if v is None else v.replace(tzinfo=timezone.utc) for v in vals)
+               for k, vals in got.items()}
+        assert got == _pit_by_hand(hub, sats, t), t
+
+
+def test_point_in_time_agrees_with_as_of(spark):
+    sat = sat_rows(spark, [(b"a", ts(1), "x", False), (b"a", ts(5), "y", False),
+                           (b"b", ts(2), "gone", True), (b"c", ts(6), "late", False)])
+    hub = spark.createDataFrame([(bytearray(k), ts(1)) for k in (b"a", b"b", b"c")], HUB)
+    pit = {bytes(r.k): r.s_ldts for r in reading.point_in_time(hub, "k", {"s": sat}, ts(3)).collect()}
+    as_of = {bytes(r.k): r.valid_from for r in reading.as_of(sat, "k", ts(3)).collect()}
+    assert {k: v for k, v in pit.items() if v is not None} == as_of
+    assert pit[b"b"] is None and pit[b"c"] is None
+
+
+def test_point_in_time_keeps_times_before_1970_and_far_ahead(spark):
+    early = datetime(1969, 7, 20, 20, 17, 40, 123457, tzinfo=timezone.utc)
+    late = datetime(9999, 12, 30, 23, 59, 59, 999999, tzinfo=timezone.utc)
+    sat = sat_rows(spark, [(b"a", early, "x", False), (b"b", late, "y", False)])
+    hub = spark.createDataFrame([(bytearray(b"a"), early), (bytearray(b"b"), early)], HUB)
+    got = {bytes(r.k): r.s_ldts.replace(tzinfo=timezone.utc)
+           for r in reading.point_in_time(hub, "k", {"s": sat}, OPEN).collect()}
+    assert got == {b"a": early, b"b": late}

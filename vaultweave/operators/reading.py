@@ -47,6 +47,45 @@ def loaded_by(table: DataFrame, t: datetime) -> DataFrame:
     return table.where(F.col("load_dts") <= F.lit(t))
 
 
+def point_in_time(
+    hub: DataFrame,
+    key: str,
+    satellites: dict[str, DataFrame],
+    t: datetime,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """A point-in-time row per hub key loaded by ``t``, with the hub columns ``carry``.
+
+    For each satellite ``name`` the column ``{name}_ldts`` holds the
+    ``valid_from`` of the key's version current at ``t`` (as :func:`as_of`
+    finds it), or NULL where the key has none.  Each satellite is reduced to
+    one row per key by a partial aggregate before its shuffle, and every join
+    after that is one-to-one on the hub key, so neither deep history nor a hot
+    key reaches a single task.
+    """
+    pit = loaded_by(hub, t).select(key, *carry).withColumn("snapshot_ts", F.lit(t))
+    for name, sat in satellites.items():
+        # valid_from in microseconds and the live flag packed into one long:
+        # its maximum is the latest version, live before deleted on a tie, and
+        # a long keeps the aggregate a hash aggregate.
+        live = F.coalesce(~F.col("is_deleted"), F.lit(True)).cast("long")
+        packed = F.unix_micros(F.col("valid_from")) * 2 + live
+        version = (
+            sat.where(F.col("valid_from") <= F.lit(t))
+            .groupBy(key)
+            .agg(F.max(packed).alias("_v"))
+            .select(
+                key,
+                F.when(
+                    F.col("_v").bitwiseAND(1) == 1,
+                    F.timestamp_micros(F.shiftright(F.col("_v"), 1)),
+                ).alias(f"{name}_ldts"),
+            )
+        )
+        pit = pit.join(version, key, "left")
+    return pit
+
+
 def validity_history(sat: DataFrame, key: str, open_end: datetime = OPEN_END) -> DataFrame:
     """Every version with its real end: the next version's start, else the open end."""
     window = Window.partitionBy(key).orderBy("valid_from")

@@ -467,6 +467,37 @@ def sat_as_of(spark: SparkSession, source_dir: str, t: datetime = DEFAULT_AS_OF)
     return reading.as_of(sat, "hk_customer", t).select("hk_customer", "c_acctbal", "valid_from")
 
 
+def pit_customer(spark: SparkSession, source_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Point-in-time table of customers at ``t``: which version of each satellite applied."""
+    vault = full_vault(spark, source_dir)
+    pit = reading.point_in_time(
+        vault["hub_customer"],
+        "hk_customer",
+        {"sat_customer": vault["sat_customer"],
+         "sat_customer_balance": vault["sat_customer_balance"]},
+        t,
+        carry=("cust_key",),
+    )
+    return pit.select(
+        "hk_customer", "cust_key", "snapshot_ts", "sat_customer_ldts", "sat_customer_balance_ldts"
+    )
+
+
+def pit_order(spark: SparkSession, source_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Point-in-time table of orders at ``t``: which version of each satellite applied."""
+    vault = full_vault(spark, source_dir)
+    pit = reading.point_in_time(
+        vault["hub_order"],
+        "hk_order",
+        {"sat_order": vault["sat_order"], "sat_order_status": vault["sat_order_status"]},
+        t,
+        carry=("order_key",),
+    )
+    return pit.select(
+        "hk_order", "order_key", "snapshot_ts", "sat_order_ldts", "sat_order_status_ldts"
+    )
+
+
 def mart_orders_by_geo_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders-by-geography mart, replaced in full in its table and read back."""
     path = work_location(spark, "mart_orders_by_geo_customer")
