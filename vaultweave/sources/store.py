@@ -52,9 +52,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_counted(df: DataFrame, path: str, mode: str) -> int:
-    """Write ``df`` and return the number of rows written, counted during the write."""
+    """Write ``df`` and return the number of rows written, counted during the write.
+
+    The rows are rebalanced first, so adaptive execution sizes the output
+    files by data volume (merging small partitions, splitting skewed ones)
+    rather than writing one file per shuffle partition on every append.
+    """
     observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    counted.hint("rebalance").write.mode(mode).parquet(path)
     return int(observation.get["rows"])
 
 
