@@ -34,3 +34,13 @@ def test_replace_counts_and_keeps_every_row(spark):
     assert replace_table(first, path) == 50
     assert replace_table(spark.range(7).withColumnRenamed("id", "k"), path) == 7
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == list(range(7))
+
+
+def test_writes_without_rebalancing_keep_the_partitions(spark):
+    vault = Vault(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), {"t": SCHEMA},
+                  rebalance_writes=False)
+    rows = spark.range(400).repartition(4).select(F.col("id").alias("k"),
+                                                  F.col("id").cast("string").alias("v"))
+    assert vault.append("t", rows) == 400
+    assert len(_parquet_files(vault.path("t"))) == 4
+    assert vault.table("t").count() == 400

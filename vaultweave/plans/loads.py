@@ -115,9 +115,18 @@ def vault_schemas(spark: SparkSession | None = None, model: VaultModel = ORDER_V
     return {name: table_schema(model, name) for name in model.table_names}
 
 
-def open_vault(spark: SparkSession, location: str, model: VaultModel = ORDER_VAULT) -> Vault:
-    """The vault at ``location``; tables not written yet read as empty."""
-    return Vault(spark, location, vault_schemas(spark, model))
+def open_vault(
+    spark: SparkSession,
+    location: str,
+    model: VaultModel = ORDER_VAULT,
+    rebalance_writes: bool = True,
+) -> Vault:
+    """The vault at ``location``; tables not written yet read as empty.
+
+    ``rebalance_writes`` sizes appended files by data volume (see
+    :func:`~vaultweave.sources.store.write_counted`).
+    """
+    return Vault(spark, location, vault_schemas(spark, model), rebalance_writes)
 
 
 def _delta(

@@ -51,26 +51,37 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_counted(df: DataFrame, path: str, mode: str) -> int:
+def write_counted(df: DataFrame, path: str, mode: str, rebalance: bool = True) -> int:
     """Write ``df`` and return the number of rows written, counted during the write.
 
-    The rows are rebalanced first, so adaptive execution sizes the output
-    files by data volume (merging small partitions, splitting skewed ones)
-    rather than writing one file per shuffle partition on every append.
+    With ``rebalance`` the rows pass one more exchange first, so adaptive
+    execution sizes the output files by data volume (merging small partitions,
+    splitting skewed ones) rather than writing one file per shuffle partition
+    on every append.  A first bulk load whose partitions are already large can
+    skip that exchange.
     """
     observation = Observation()
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    counted.hint("rebalance").write.mode(mode).parquet(path)
+    if rebalance:
+        counted = counted.hint("rebalance")
+    counted.write.mode(mode).parquet(path)
     return int(observation.get["rows"])
 
 
 class Vault:
     """The tables of a vault under one folder, with their declared schemas."""
 
-    def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, T.StructType]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schemas: Mapping[str, T.StructType],
+        rebalance_writes: bool = True,
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schemas = dict(schemas)
+        self.rebalance_writes = rebalance_writes
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -96,9 +107,11 @@ class Vault:
 
     def append(self, name: str, df: DataFrame) -> int:
         """Append rows, matched by column name; returns the number appended."""
-        return write_counted(conform(df, self.schemas[name]), self.path(name), "append")
+        return write_counted(
+            conform(df, self.schemas[name]), self.path(name), "append", self.rebalance_writes
+        )
 
 
-def replace_table(df: DataFrame, path: str) -> int:
+def replace_table(df: DataFrame, path: str, rebalance: bool = True) -> int:
     """Drop the table at ``path`` and recreate it from ``df``; returns its row count."""
-    return write_counted(df, path, "overwrite")
+    return write_counted(df, path, "overwrite", rebalance)
