@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
-from vaultweave.plans import jobs
+from vaultweave.sources import workspace
 
 
 class _Conf:
@@ -42,20 +44,31 @@ class _Session:
 
 def test_the_configured_folder_is_used():
     session = _Session("spark://cluster:7077", {"spark.checkpoint.dir": "hdfs://nn/shared"})
-    location = jobs.work_location(session, "vault")
+    location = workspace.work_location(session, "vault")
     assert location.startswith("hdfs://nn/shared/vaultweave/vault-")
-    assert location != jobs.work_location(session, "vault")
+    assert location != workspace.work_location(session, "vault")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError):
-        jobs.work_location(_Session("yarn"), "vault")
+        workspace.work_location(_Session("yarn"), "vault")
+
+
+_LOCAL_SESSION = """
+from pyspark.sql import SparkSession
+from vaultweave.sources import workspace
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+path = workspace.work_location(spark, "numbers")
+spark.range(3).write.parquet(path)
+assert spark.read.parquet(path).count() == 3
+assert spark.range(3).checkpoint().count() == 3
+assert workspace.shared_folder(spark) == workspace.shared_folder(spark)
+print("done")
+"""
 
 
 def test_a_local_session_gets_one_fresh_folder():
-    session = _Session("local[2]")
-    first = jobs.shared_folder(session)
-    assert os.path.isdir(first)
-    assert session.conf.get("spark.checkpoint.dir") == first
-    assert session.sparkContext.getCheckpointDir() == first
-    assert jobs.shared_folder(session) == first
+    """A session has one checkpoint folder for life, so this one runs in its own process."""
+    run = subprocess.run([sys.executable, "-c", _LOCAL_SESSION], capture_output=True, text=True,
+                         cwd=Path(workspace.__file__).parents[2], timeout=120)
+    assert run.stdout.strip().endswith("done"), run.stderr

@@ -10,9 +10,7 @@ replaces, streaming) write a real vault into a fresh folder under the session's
 
 from __future__ import annotations
 
-import tempfile
 import threading
-import uuid
 from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
@@ -28,6 +26,7 @@ from vaultweave.plans import loads, mart
 from vaultweave.plans.order_model import ORDER_VAULT
 from vaultweave.sources import raw
 from vaultweave.sources.store import Vault, listing, replace_table
+from vaultweave.sources.workspace import work_location
 from vaultweave.streaming import continuous
 
 UTC = timezone.utc
@@ -44,40 +43,11 @@ DEFAULT_STALE_RUN = datetime(2026, 3, 1, 1, 30, tzinfo=UTC)
 
 # ----------------------------------------------------------------- helpers
 
-_FOLDER_LOCK = threading.Lock()
-
-
 def sources(spark: SparkSession, source_dir: str) -> raw.RawSources:
     """The raw tables under ``source_dir``, opened on first use."""
     return raw.RawSources(spark, source_dir)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    A cluster must name one in ``spark.checkpoint.dir``.  A ``local[...]``
-    session, whose only executor is this machine, gets a fresh temporary folder
-    when none is set.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        return base
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    with _FOLDER_LOCK:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            base = tempfile.mkdtemp(prefix="vaultweave-")
-            spark.conf.set("spark.checkpoint.dir", base)
-            spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
-def work_location(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the session's shared checkpoint folder."""
-    return f"{shared_folder(spark).rstrip('/')}/vaultweave/{name}-{uuid.uuid4().hex}"
-
-
 _FULL_VAULTS: dict[tuple, loads.MaterializedVault] = {}
 _FULL_VAULTS_LOCK = threading.Lock()
 
