@@ -161,13 +161,14 @@ def learn_cutoffs(rated: DataFrame, min_group: int = MIN_GROUP, fence: float = F
                                                          F.lit(least))).alias(f"{prefix}_{rate}")
               for rate, least in RATES.items()])
 
-    # One row; as literals it needs no join.
-    whole = cutoffs(overall, "all").first()
+    # One row, or none without documents; as literals it needs no join.
+    whole = cutoffs(overall.where("n > 0"), "all").first()
+    fallback = {rate: whole[f"all_{rate}"] if whole else None for rate in RATES}
     joined = cutoffs(by_source, "own").join(cutoffs(by_lang, "lang"), "lang_key")
     return joined.select("lang_key", "source_key", *[
         F.when(F.col("own_n") >= min_group, F.col(f"own_{rate}"))
         .when(F.col("lang_n") >= min_group, F.col(f"lang_{rate}"))
-        .otherwise(F.lit(whole[f"all_{rate}"])).alias(f"max_{rate}") for rate in RATES])
+        .otherwise(F.lit(fallback[rate]).cast("double")).alias(f"max_{rate}") for rate in RATES])
 
 
 def _base_failed(min_words: int, max_repeat_percent: int) -> Column:
