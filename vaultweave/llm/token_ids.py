@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 _JOINED_BLANKS = re.compile(r"\s (?:\s|\Z)")
 # Words kept before the lookup table starts afresh; bounds a worker's memory.
 _KNOWN_WORDS = 1_200_000
-_LONGEST_KNOWN_WORD = 64
+_KNOWN_CHARACTERS = 40_000_000
 
 
 class _Slots(dict):
@@ -67,6 +67,7 @@ class DocumentEncoder:
 
     def _forget(self) -> None:
         self._slots = _Slots(self._lower)
+        self._characters = 0
         self._flat = array("I", [self._end_id])
         self._starts = array("q", [0])
         self._sizes = array("q", [1])
@@ -74,19 +75,46 @@ class DocumentEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of distinct words; one that starts with a null character follows no space.
+
+        A word of plain letters is a single piece to the tokenizer, so its model alone
+        gives the ids, at half the cost.
+        """
+        space, mark = (" ", "\u0120") if self._spaced else ("", "")
+        tokenize, ids, others = self._tokenizer.model.tokenize, [], []
+        for word in words:
+            first = word.startswith("\0 ")
+            text = word[2:] if first else word
+            if text.isascii() and text.isalpha() and (self._spaced or text.islower()):
+                ids.append([token.id for token in tokenize(text if first else mark + text)])
+            else:
+                ids.append(None)
+                others.append(text if first else space + text)
+        rest = iter(self._encode(others))
+        return [next(rest) if own is None else own for own in ids]
+
     def _learn(self) -> None:
         """Encode the waiting words, each in the order of its slot."""
-        words, self._slots.new = self._slots.new, []
+        slots, words = self._slots, self._slots.new
         # A closing comma or stop after a letter is a word of its own to the tokenizer.
-        closed = {i for i, w in enumerate(words) if w[-1:] in (",", ".") and w[-2:-1].isalpha()}
-        space = " " if self._spaced else ""
-        bare = [w[:-1] if i in closed else w for i, w in enumerate(words)]
-        distinct = {w: i for i, w in enumerate(dict.fromkeys(bare))}
-        ids = self._encode([w[2:] if w.startswith("\0 ") else space + w for w in distinct])
+        closed = {w for w in words if w[-1:] in (",", ".") and w[-2:-1].isalpha()}
+        for word in closed:
+            slots[word[:-1]]  # joins the waiting words unless it is known
+        slots.new = []
+        self._characters += sum(map(len, words))
+        plain = [w for w in words if w not in closed]
+        ids = dict(zip(plain, self._encode_words(plain), strict=True))
         marks = dict(zip(",.", self._encode([",", "."]), strict=True))
-        for i, word in enumerate(words):
-            own = ids[distinct[bare[i]]]
-            own = own + marks[word[-1]] if i in closed else own
+        for word in words:
+            if word in closed:
+                own = ids.get(word[:-1])
+                if own is None:
+                    start = self._starts[slots[word[:-1]]]
+                    own = self._flat[start:start + self._sizes[slots[word[:-1]]]].tolist()
+                own = own + marks[word[-1]]
+            else:
+                own = ids[word]
             self._starts.append(len(self._flat))
             self._sizes.append(len(own))
             self._flat.extend(own)
@@ -96,7 +124,7 @@ class DocumentEncoder:
 
         A null text counts as empty: its only id is the end id.
         """
-        if len(self._slots) > _KNOWN_WORDS:
+        if len(self._slots) > _KNOWN_WORDS or self._characters > _KNOWN_CHARACTERS:
             self._forget()
         slots: list[np.ndarray] = []
         extra: dict[int, list[int]] = {}
@@ -104,16 +132,13 @@ class DocumentEncoder:
         for row, text in enumerate(texts):
             words = (text or "").split(" ")
             if self._spaced:
-                if text and (_JOINED_BLANKS.search(text) or len(max(words, key=len)) > _LONGEST_KNOWN_WORD):
+                if text and _JOINED_BLANKS.search(text):
                     extra[row] = self._encode([text])[0]
                     words = []
                 elif words[0]:
                     words[0] = "\0 " + words[0]  # no space before the first word
                 else:
                     words = words[1:]
-            elif text and len(max(words, key=len)) > _LONGEST_KNOWN_WORD:
-                extra[row] = self._encode([text])[0]
-                words = []
             slots.append(np.fromiter(map(look_up, words), np.int64, len(words)))
             slots.append(np.zeros(1, np.int64))  # slot 0 holds the end id
         self._learn()
