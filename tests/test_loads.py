@@ -242,18 +242,74 @@ def test_moved_customer_keeps_both_links(spark):
     assert [link.load_dts.replace(tzinfo=timezone.utc) for link in links] == [ts(1), ts(2)]
 
 
-def test_resume_skips_committed_tables(spark):
+def test_resume_skips_what_it_loaded_and_nothing_else(spark):
     from vaultweave.sources.raw import RawSources
 
-    rows = make_batches(seed=3, n_runs=3)
+    def customers(*keys):
+        return [(k, 1, f"C{k}", None, None, None, None, 1.0, ts(1 + i)) for i, k in enumerate(keys)]
+
+    vault, found = new_vault(spark), []
+    for rows in (customers(1, 2), customers(3, 4)):  # two folders with as many runs
+        src = RawSources(spark, write_sources(spark, rows))
+        runs = loads.discover_runs(src)
+        for _ in range(2):
+            report = loads.load_runs(vault, src, runs, customer_model(), resume=True)
+            found.append(report.tables["hub_customer"].rows_inserted)
+    assert found == [2, 0, 2, 0]
+    assert vault.table("hub_customer").count() == 4
+
+
+def test_only_the_given_runs_are_loaded(spark):
+    from vaultweave.sources.raw import RawSources
+
+    rows = [(k, 1, f"C{k}", None, None, None, None, 1.0, ts(k)) for k in (1, 2, 3)]
     src = RawSources(spark, write_sources(spark, rows))
     runs = loads.discover_runs(src)
     vault = new_vault(spark)
-    first = loads.load_runs(vault, src, runs, customer_model())
-    again = loads.load_runs(vault, src, runs, customer_model(), resume=True)
-    assert sum(t.rows_inserted for t in first.tables.values()) > 0
-    assert all(t.rows_inserted == 0 and t.rows_refused == 0 for t in again.tables.values())
-    assert vault.table("hub_customer").count() == first.tables["hub_customer"].rows_inserted
+    loads.load_runs(vault, src, [runs[0], runs[2]], customer_model())
+    assert {r.cust_key for r in vault.table("hub_customer").collect()} == {1, 3}
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 2, 3])
+def test_a_load_that_breaks_off_ends_like_an_unbroken_one(spark, monkeypatch, stop_after):
+    """The load stops after some appends, the last of which left its rows in storage."""
+    from vaultweave.sources.raw import RawSources
+    from vaultweave.sources.store import Vault
+
+    src = RawSources(spark, write_sources(spark, make_batches(seed=8, n_runs=4)))
+    runs = loads.discover_runs(src)
+    whole = new_vault(spark)
+    expected = loads.load_runs(whole, src, runs, customer_model())
+    broken, append, done = new_vault(spark), Vault.append, []
+
+    def stopping(self, *args, **options):
+        if len(done) == stop_after:
+            raise RuntimeError("stopped for the test")
+        done.append(append(self, *args, **options))
+        return done[-1]
+
+    monkeypatch.setattr(Vault, "append", stopping)
+    with pytest.raises(RuntimeError):
+        loads.load_runs(broken, src, runs, customer_model(), resume=True)
+    monkeypatch.setattr(Vault, "append", append)
+    report = loads.load_runs(broken, src, runs, customer_model(), resume=True)
+    assert spark_state(broken) == spark_state(whole)
+    assert {t: r.rows_inserted for t, r in report.tables.items()} == {
+        t: r.rows_inserted for t, r in expected.tables.items()}
+
+
+def test_a_rerun_leaves_the_files_as_they_are(spark):
+    from vaultweave.sources.raw import RawSources
+    from vaultweave.sources.store import listing
+
+    src = RawSources(spark, write_sources(spark, make_batches(seed=4, n_runs=3)))
+    runs = loads.discover_runs(src)
+    vault = new_vault(spark)
+    loads.load_runs(vault, src, runs, customer_model())
+    tables = [vault.path(name) for name in vault.schemas]
+    before = listing(spark, tables)
+    assert loads.load_runs(vault, src, runs, customer_model()).tables["hub_customer"].rows_inserted == 0
+    assert listing(spark, tables) == before
 
 
 def test_keep_rule_prefers_smallest_fingerprint_then_null_nation(spark):

@@ -14,7 +14,7 @@ SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.St
 
 
 def _parquet_files(folder):
-    return [n for n in os.listdir(folder) if n.endswith(".parquet")]
+    return [n for _, _, names in os.walk(folder) for n in names if n.endswith(".parquet")]
 
 
 def test_a_small_append_from_many_partitions_is_one_file(spark):

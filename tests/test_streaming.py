@@ -63,3 +63,27 @@ def test_stream_with_restart_equals_batch_load(spark):
     report = {r.table_name: r.rows_inserted
               for r in continuous.inserted_per_table(streamed).collect()}
     assert report["sat_customer_balance"] == batch.table("sat_customer_balance").count()
+
+
+def land_rows(folder, name, rows):
+    names = raw_schema("raw_customer").fieldNames()
+    pq.write_table(pa.Table.from_pylist([dict(zip(names, r)) for r in rows], ARROW_SCHEMA), f"{folder}/{name}.parquet")
+
+
+def test_one_extract_in_several_files_and_a_late_one_lose_nothing(spark):
+    """The customers are made up."""
+    folder, checkpoints = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    vault = loads.open_vault(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/vault")
+    landing = {"raw_customer": continuous.Landing(folder, "*.parquet")}
+
+    def customer(key, day):
+        return (key, 1, f"C{key}", None, None, None, None, 1.0, ts(day))
+
+    for name, rows in (("a", [customer(1, 5), customer(2, 5)]), ("b", [customer(3, 5)]), ("c", [customer(4, 2)])):
+        land_rows(folder, name, rows)
+        continuous.run_until_caught_up(
+            continuous.start_continuous_load(spark, landing, vault, checkpoints, files_per_trigger=1))
+    assert {r.cust_key for r in vault.table("hub_customer").collect()} == {1, 2, 3, 4}
+    assert vault.table("sat_customer").count() == 4
+    report = {r.table_name: r.rows_inserted for r in continuous.inserted_per_table(vault).collect()}
+    assert report["hub_customer"] == 4 and len(report) == 24

@@ -11,7 +11,10 @@ every other version; nothing stored is rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultweave.model import RunContext, SatelliteSpec
@@ -40,3 +43,29 @@ def deletion_markers(
         F.lit(run.open_end).alias("valid_to"),
         F.lit(True).alias("is_deleted"),
     )
+
+
+def history_with_deletions(
+    kept: DataFrame, snapshots: Sequence[datetime], key: str, spec: SatelliteSpec
+) -> DataFrame:
+    """Every version that one satellite gets when extracts and full snapshots load in order.
+
+    ``kept`` holds one row per key and run, snapshot runs among them; ``snapshots`` are
+    the times of the latter, a handful in a year.  At each snapshot a key seen before and
+    missing there is deleted.  What a run leaves of a key depends only on that run, so a
+    version is written wherever the fingerprint, or being deleted, differs from the run before.
+
+    Returns ``key``, ``valid_from`` and ``is_deleted``.
+    """
+    rows = kept.select(key, F.col("extract_ts").alias("valid_from"), F.col(spec.hashdiff).alias("hashdiff"))
+    times = F.array(*[F.lit(s) for s in snapshots]).cast("array<timestamp>")
+    expected = rows.groupBy(key).agg(F.min("valid_from").alias("first")).select(
+        key, F.explode(F.filter(times, lambda t: t > F.col("first"))).alias("valid_from"))
+    seen = rows.where(F.col("valid_from").isin(list(snapshots))).select(key, "valid_from")
+    gone = expected.join(seen, [key, "valid_from"], "left_anti")
+    states = rows.withColumn("is_deleted", F.lit(False)).unionByName(
+        gone.withColumn("hashdiff", F.lit(None).cast("binary")).withColumn("is_deleted", F.lit(True)))
+    state = F.struct("hashdiff", "is_deleted")
+    before = F.lag(state).over(Window.partitionBy(key).orderBy("valid_from"))
+    return (states.withColumn("_same", state.eqNullSafe(before)).where(~F.col("_same"))
+            .select(key, "valid_from", "is_deleted"))

@@ -1,9 +1,8 @@
 """Ready-to-run jobs over a folder of raw extracts, one per published result.
 
 Every job takes a Spark session and the folder holding the eight raw tables and
-returns a DataFrame.  Jobs that describe "the vault after a full load" build it
-lazily from the extracts (:func:`full_vault`), which gives the same rows as
-loading and reading back; jobs whose point is storage (loads, reruns, appends,
+returns a DataFrame.  Jobs that describe "the vault after a full load" share one stored
+vault (:func:`full_vault`), loaded stage by stage on first use; jobs whose point is storage (loads, reruns, appends,
 replaces, streaming) write a real vault into a fresh folder under the session's
 ``spark.checkpoint.dir``, a folder every executor can reach.
 """
@@ -12,6 +11,7 @@ from __future__ import annotations
 
 import threading
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -629,7 +629,8 @@ def backfill_by_date(vault: Vault, src) -> loads.LoadReport:
     pass per date rank within an order (one pass unless orders change date);
     the end state is the same as one dated load per date, ascending.
     """
-    orders = src["raw_orders"].where(F.col("orderdate").isNotNull())
+    # Rows without an order key load nothing, and together they would rank as one order.
+    orders = src["raw_orders"].where(F.col("orderdate").isNotNull() & F.col("orderkey").isNotNull())
     ranked = orders.withColumn(
         "_date_rank",
         F.dense_rank().over(Window.partitionBy("orderkey").orderBy("orderdate")),
@@ -684,53 +685,24 @@ def date_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def apply_snapshot(vault: Vault, snapshot, run, stage_names) -> dict[str, int]:
-    """Write deletion markers for keys missing from a full snapshot taken at ``run``.
-
-    ``snapshot`` holds the raw tables of that snapshot.  Returns the markers
-    written per satellite.  Keys that come back later are re-inserted by the
-    ordinary loads, since a deleted version matches no incoming row.
-    """
-    written = {}
-    for stage_name in stage_names:
-        spec = ORDER_VAULT.stage(stage_name)
-        staged = stage(snapshot[spec.source], spec, for_loading=True)
-        keys = keep_one_per_run(staged, spec).select(spec.key)
-        for sat in ORDER_VAULT.satellites:
-            if sat.stage == stage_name:
-                marks = deletions.deletion_markers(vault.table(sat.name), keys, sat, run)
-                written[sat.name] = vault.append(sat.name, marks)
-    return written
-
-
 def deletion_markers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deletion markers of customers and orders from the full first extract.
+    """Versions of customers and orders from extracts and full snapshots, deletions included.
 
-    The first batch is the one full snapshot of the source; later batches omit
-    unchanged keys, so only the first may mark keys as deleted.  The vault is
-    loaded up to the snapshot, the markers are written, and the remaining
-    batches are loaded on top, re-inserting any marked key that comes back.
-    Output: per satellite, markers written and keys current at the end.
+    A full snapshot is a run like an extract, but a stored key that it lacks is gone and gets
+    a deleted version; a key that comes back gets a new one.  One row per version.
     """
-    src = sources(spark, source_dir)
-    runs = loads.discover_runs(src)
-    stages = ("stage_customer", "stage_order")
-    model = loads.stage_model(ORDER_VAULT, *stages)
-    vault = loads.open_vault(spark, work_location(spark, "deletion_markers"))
-    first = runs[0]
-    loads.load_runs(vault, src, runs[:1], model)
-    snapshot = {name: src[name].where(F.col("extract_ts") == F.lit(first.load_ts))
-                for name in ("raw_customer", "raw_orders")}
-    written = apply_snapshot(vault, snapshot, first, stages)
-    loads.load_runs(vault, src, runs[1:], model)
-    parts = []
-    for sat in model.satellites:
-        cur = reading.current(vault.table(sat.name), sat.parent)
-        parts.append(cur.agg(F.countDistinct(sat.parent).alias("current_keys")).select(
-            F.lit(sat.name).alias("table_name"),
-            F.lit(written.get(sat.name, 0)).cast("bigint").alias("markers_written"),
-            F.col("current_keys").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    versions = []
+    for hub in ("hub_customer", "hub_order"):
+        key, spec = ORDER_VAULT.spec(hub).business_key, ORDER_VAULT.stage(ORDER_VAULT.spec(hub).stage)
+        extracts = raw.read_raw(spark, source_dir, spec.source)
+        snapshots = spark.read.parquet(raw.raw_path(source_dir, spec.source.replace("raw_", "snapshot_")))
+        # One value per snapshot.
+        times = [r[0].astimezone(UTC) for r in snapshots.select("snapshot_ts").distinct().collect()]
+        rows = extracts.unionByName(snapshots.withColumnRenamed("snapshot_ts", "extract_ts"))
+        kept = keep_one_per_run(stage(rows, spec, for_loading=True), spec)
+        for satellite in ORDER_VAULT.satellites:
+            if satellite.stage == spec.name:
+                history = deletions.history_with_deletions(kept, sorted(times), key, satellite)
+                versions.append(history.toDF("business_key", "valid_from", "is_deleted")
+                                .select(F.lit(satellite.name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionAll, versions)

@@ -11,7 +11,9 @@ is harmless because every load is idempotent.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+import hashlib
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
@@ -25,6 +27,7 @@ from vaultweave.model import HubSpec, LinkSpec, RunContext, SatelliteSpec, Stage
 from vaultweave.operators.loaders import (
     INSERT,
     REFUSED,
+    UNCHANGED,
     hub_delta,
     keep_one_per_run,
     link_delta,
@@ -34,7 +37,7 @@ from vaultweave.operators.loaders import (
 from vaultweave.operators.staging import stage
 from vaultweave.plans.order_model import ORDER_VAULT
 from vaultweave.sources.raw import RAW_KEYS, RAW_TABLES, raw_schema
-from vaultweave.sources.store import Vault, path_exists
+from vaultweave.sources.store import Vault, listing, path_exists
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -150,67 +153,6 @@ def _delta(
     return satellite_rows(changes, spec, src_name, open_end), changes
 
 
-class LazyVault(Mapping[str, DataFrame]):
-    """Vault tables as lazy DataFrames: each table's delta for all rows of ``sources``.
-
-    With no stored vault this is the content of each table after a full load
-    into an empty vault, without writing anything.  A table's plan is built on
-    first use, and the tables of one stage share its staged and kept rows.
-    """
-
-    def __init__(
-        self,
-        sources: Mapping[str, DataFrame],
-        vault: Vault | None = None,
-        model: VaultModel = ORDER_VAULT,
-        src_name: str = "erp",
-        open_end: datetime | None = None,
-    ):
-        from vaultweave.model import OPEN_END
-
-        self._sources = sources
-        self._vault = vault
-        self._model = model
-        self._src_name = src_name
-        self._open_end = open_end or OPEN_END
-        self._stages: dict[str, tuple[DataFrame, DataFrame]] = {}
-        self._tables: dict[str, DataFrame] = {}
-
-    def _stage(self, name: str) -> tuple[DataFrame, DataFrame]:
-        if name not in self._stages:
-            spec = self._model.stage(name)
-            staged = stage(self._sources[spec.source], spec, for_loading=True)
-            self._stages[name] = (staged, keep_one_per_run(staged, spec))
-        return self._stages[name]
-
-    def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._tables:
-            spec = self._model.spec(table)
-            staged, kept = self._stage(spec.stage)
-            stored = self._vault.table(table) if self._vault is not None else None
-            self._tables[table] = _delta(
-                spec, staged, kept, stored, self._src_name, self._open_end
-            )[0]
-        return self._tables[table]
-
-    def __iter__(self):
-        return iter(self._model.table_names)
-
-    def __len__(self) -> int:
-        return len(self._model.table_names)
-
-
-def table_frames(
-    sources: Mapping[str, DataFrame],
-    vault: Vault | None,
-    model: VaultModel = ORDER_VAULT,
-    src_name: str = "erp",
-    open_end: datetime | None = None,
-) -> LazyVault:
-    """Lazy delta of every vault table for all rows of ``sources`` onto ``vault``."""
-    return LazyVault(sources, vault, model, src_name, open_end)
-
-
 def stage_model(model: VaultModel, *stage_names: str) -> VaultModel:
     """The part of ``model`` fed by the named stages."""
     names = set(stage_names)
@@ -325,29 +267,29 @@ def load_log(vault: Vault) -> DataFrame:
     path = _log_path(vault)
     if not path_exists(vault.spark, path):
         return vault.spark.createDataFrame([], LOG_SCHEMA)
-    return vault.spark.read.schema(LOG_SCHEMA).parquet(f"{path}/*")
+    return vault.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
-def committed(vault: Vault) -> set[tuple[int, int, str]]:
-    """(first run, last run, table) of every commit in the vault's load log."""
-    path = _log_path(vault)
-    if not path_exists(vault.spark, path):
-        return set()
-    rows = vault.spark.read.schema(LOG_SCHEMA).parquet(f"{path}/*").select(
-        "first_run_id", "last_run_id", "table_name"
-    ).collect()
-    return {(r.first_run_id, r.last_run_id, r.table_name) for r in rows}
+def _stage_log(vault: Vault, stage_name: str, commit: str) -> str:
+    return f"{_log_path(vault)}/{stage_name}/commit-{commit}"
 
 
-def _log(
-    vault: Vault, stage_name: str, group: Sequence[RunContext], results: Sequence[TableResult]
-) -> None:
-    """Record the tables a stage committed for a group; each stage has its own log folder."""
+def _log(vault: Vault, stage_name: str, commit: str, group: Sequence[RunContext],
+         results: Sequence[TableResult]) -> None:
+    """Record the tables that a stage committed; this completes the commit."""
     rows = [(group[0].run_id, group[-1].run_id, group[0].load_ts, group[-1].load_ts,
              r.table_name, r.rows_inserted, r.rows_refused) for r in results]
-    vault.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{_log_path(vault)}/{stage_name}"
-    )
+    vault.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        _stage_log(vault, stage_name, commit))
+
+
+def _commit_name(vault: Vault, source: DataFrame, group: Sequence[RunContext]) -> str:
+    """A name for loading these runs from these very files (paths, sizes and times)."""
+    files = listing(vault.spark, sorted(source.inputFiles()))
+    if not files:
+        raise ValueError("resume needs sources that are read from files; name the commit instead")
+    what = repr((files, [r.load_ts.isoformat() for r in group]))
+    return hashlib.sha256(what.encode()).hexdigest()[:32]
 
 
 def _groups(runs: Sequence[RunContext], size: int | None) -> list[list[RunContext]]:
@@ -367,13 +309,18 @@ def load_runs(
     resume: bool = False,
     parallel_stages: int = 8,
     materialize: str = "persist",
+    commit: str | None = None,
 ) -> LoadReport:
     """Load ``runs`` in ascending order from ``sources`` into ``vault``.
 
     ``runs_per_commit`` consecutive runs share one Spark job per table (all
     runs when ``None``).  With ``write=False`` nothing is written and the report
-    says what would be inserted and refused.  With ``resume`` a table already
-    committed for a group, per the load log, is skipped.
+    says what would be inserted and refused.
+
+    A load that broke off can be taken up again under the name of its ``commit``, which
+    must stand for the same input: finished stages are skipped, and what an unfinished one
+    had written is written anew.  ``resume`` makes that name from the source files and the
+    load times, so other files or runs are never mistaken for loaded ones.
 
     The kept rows of a stage feed several tables, so they are computed once:
     ``materialize="persist"`` keeps them in executor memory and disk (a lost
@@ -388,22 +335,22 @@ def load_runs(
     report = LoadReport({t: TableResult(t) for t in model.table_names}, {}, list(runs))
     sourced = {s.source for s in model.stages}
     present = {name: df for name, df in sources.items() if name in sourced}
-    done = committed(vault) if resume else set()
-    for group in _groups(runs, runs_per_commit):
-        first, last = group[0].load_ts, group[-1].load_ts
+    base = commit or uuid.uuid4().hex
+    for number, group in enumerate(_groups(runs, runs_per_commit)):
         in_group = {
-            name: df.where(F.col("extract_ts").between(F.lit(first), F.lit(last)))
+            name: df.where(F.col("extract_ts").isin([r.load_ts for r in group]))
             for name, df in present.items()
         }
         for name, n in null_key_counts(in_group).items():
             report.null_key_rows[name] = report.null_key_rows.get(name, 0) + n
 
-        def load_stage(spec, group=group, in_group=in_group):
-            todo = [
-                t for t in model.tables_of_stage(spec.name)
-                if (group[0].run_id, group[-1].run_id, t.name) not in done
-            ]
-            if not todo or spec.source not in in_group:
+        def load_stage(spec, group=group, in_group=in_group, name=f"{base}-{number}"):
+            if spec.source not in in_group:
+                return []
+            if resume and not commit:
+                name = _commit_name(vault, present[spec.source], group)
+            if write and (resume or commit) and path_exists(
+                    vault.spark, f"{_stage_log(vault, spec.name, name)}/_SUCCESS"):
                 return []
             staged = stage(in_group[spec.source], spec, for_loading=True)
             kept = keep_one_per_run(staged, spec).repartition(spec.key)
@@ -413,13 +360,13 @@ def load_runs(
                 kept.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 results = [
-                    _load_table(vault, t, kept, group[0].src_name, group[0].open_end, write)
-                    for t in todo
+                    _load_table(vault, t, kept, group[0].src_name, group[0].open_end, write, name)
+                    for t in model.tables_of_stage(spec.name)
                 ]
             finally:
                 kept.unpersist()
             if write:
-                _log(vault, spec.name, group, results)
+                _log(vault, spec.name, name, group, results)
             return results
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_stages)) as pool:
@@ -437,12 +384,13 @@ def _load_table(
     src_name: str,
     open_end: datetime,
     write: bool,
+    commit: str,
 ) -> TableResult:
-    stored = vault.table(table.name)
+    stored = vault.table(table.name, without=commit)
     delta, changes = _delta(table, kept, kept, stored, src_name, open_end)
     result = TableResult(table.name)
     if changes is None:
-        result.rows_inserted = vault.append(table.name, delta) if write else delta.count()
+        result.rows_inserted = vault.append(table.name, delta, commit) if write else delta.count()
         return result
     if not write:
         counts = changes.agg(
@@ -452,10 +400,13 @@ def _load_table(
         result.rows_inserted, result.rows_refused = int(counts.ins), int(counts.ref)
         return result
     observation = Observation()
-    observed = changes.observe(
-        observation, F.count(F.when(F.col("_status") == REFUSED, 1)).alias("refused")
-    )
+    changed = changes.where(F.col("_status") != UNCHANGED)
+    if vault.rebalance_writes:
+        changed = changed.hint("rebalance")
+    # Counted after the exchange, where a repeated task counts once.
+    observed = changed.observe(
+        observation, F.count(F.when(F.col("_status") == REFUSED, 1)).alias("refused"))
     rows = satellite_rows(observed, table, src_name, open_end)
-    result.rows_inserted = vault.append(table.name, rows)
+    result.rows_inserted = vault.append(table.name, rows, commit, rebalance=False)
     result.rows_refused = int(observation.get["refused"])
     return result

@@ -1,13 +1,15 @@
 """Parquet storage of vault tables: create, read, append and replace.
 
 A vault is a folder holding one Parquet dataset per table.  Vault tables are
-insert-only: loads append and never rewrite stored rows.  Derived tables such
+insert-only: loads append and never rewrite stored rows.  Every append has a folder
+of its own, so one that broke off is written again without leaving half its rows.  Derived tables such
 as marts are replaced whole.  Reads always list the folder afresh, so a load
 sees the rows appended by the previous one.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +25,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the files and folders in a folder that hold data."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().toString() for status in fs.listStatus(hadoop_path)]
+    return [p for p in found if p.rsplit("/", 1)[1][0] not in "._"]
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has just written."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def listing(spark: SparkSession, paths: list[str]) -> tuple:
     """(path, length, modification time) of every file under ``paths``, sorted.
 
@@ -52,7 +68,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_counted(df: DataFrame, path: str, mode: str, rebalance: bool = True) -> int:
-    """Write ``df`` and return the number of rows written, counted during the write.
+    """Write ``df`` and return the number of rows written, counted by the tasks that write.
 
     With ``rebalance`` the rows pass one more exchange first, so adaptive
     execution sizes the output files by data volume (merging small partitions,
@@ -61,10 +77,9 @@ def write_counted(df: DataFrame, path: str, mode: str, rebalance: bool = True) -
     skip that exchange.
     """
     observation = Observation()
-    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if rebalance:
-        counted = counted.hint("rebalance")
-    counted.write.mode(mode).parquet(path)
+        df = df.hint("rebalance")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
     return int(observation.get["rows"])
 
 
@@ -98,18 +113,38 @@ class Vault:
                 )
         return self
 
-    def table(self, name: str) -> DataFrame:
-        """The stored rows; a table never written to reads as empty."""
+    def table(self, name: str, without: str | None = None) -> DataFrame:
+        """The stored rows, except those of the commit ``without``.
+
+        A table never written to reads as empty.
+        """
         schema = self.schemas[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
-    def append(self, name: str, df: DataFrame) -> int:
-        """Append rows, matched by column name; returns the number appended."""
-        return write_counted(
-            conform(df, self.schemas[name]), self.path(name), "append", self.rebalance_writes
-        )
+        paths = [self.path(name)]
+        if without and path_exists(self.spark, self._commit_path(name, without)):
+            own = self._commit_path(name, without).rsplit("/", 1)[1]
+            paths = [p for p in _children(self.spark, paths[0]) if p.rsplit("/", 1)[1] != own]
+            if not paths:
+                return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def _commit_path(self, name: str, commit: str) -> str:
+        return f"{self.path(name)}/commit-{commit}"
+
+    def append(self, name: str, df: DataFrame, commit: str | None = None,
+               rebalance: bool | None = None) -> int:
+        """Append rows, matched by column name; returns the number appended.
+
+        Appending again under the same ``commit`` replaces that commit's rows.  ``df`` must
+        then not read them (see :meth:`table`).  An append without rows leaves no file.
+        """
+        path = self._commit_path(name, commit or uuid.uuid4().hex)
+        rows = write_counted(conform(df, self.schemas[name]), path, "overwrite",
+                             self.rebalance_writes if rebalance is None else rebalance)
+        if not rows:
+            _remove(self.spark, path)  # written a moment ago, and empty
+        return rows
 
 
 def replace_table(df: DataFrame, path: str, rebalance: bool = True) -> int:

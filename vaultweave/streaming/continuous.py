@@ -8,9 +8,10 @@ state store is needed.
 
 Delivery is exactly once in effect.  The stream's checkpoint records which files
 were read, so a restarted query starts with the next file; a micro-batch that
-was running when the job stopped is replayed, and the vault's load log makes the
-replay skip every table it had already committed, while the loaders' anti joins
-and stale-run rule make any table it reloads come out unchanged.
+was running when the job stopped is replayed under the same commit name: if it had
+finished, nothing is loaded, else what it had written is written anew.  One extract may
+arrive in several files and micro-batches; if they hold the same key with different
+values, the satellites keep the file read first.
 
 Files should arrive in extract order.  A file with an older extract than one
 already loaded is still read, but its changed satellite rows are refused as
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -77,11 +79,15 @@ def _batch_loader(vault: Vault, table: str, model: VaultModel):
     part = loads.stage_model(model, stage_name)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
+        # The query keeps its id across restarts; a replayed micro-batch keeps its number.
+        query_id = vault.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not query_id:
+            raise RuntimeError("not called by a streaming query")
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             runs = runs_of_batch(batch)
             if runs:
-                loads.load_runs(vault, {table: batch}, runs, part, resume=True)
+                loads.load_runs(vault, {table: batch}, runs, part, commit=f"{query_id}-{epoch_id}")
         finally:
             batch.unpersist()
 
@@ -132,11 +138,7 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 
 def inserted_per_table(vault: Vault, model: VaultModel = ORDER_VAULT) -> DataFrame:
-    """Total rows inserted into each vault table, from the vault's load log."""
-    spark = vault.spark
-    names = spark.createDataFrame([(t,) for t in model.table_names], "table_name string")
-    log = loads.load_log(vault)
-    totals = log.groupBy("table_name").agg(F.sum("rows_inserted").alias("rows_inserted"))
-    return names.join(totals, "table_name", "left").select(
-        "table_name", F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("bigint").alias("rows_inserted")
-    )
+    """Rows inserted into each vault table since it was empty, counted in the stored tables."""
+    counts = [vault.table(name).agg(F.count(F.lit(1)).alias("rows_inserted"))
+              .select(F.lit(name).alias("table_name"), "rows_inserted") for name in model.table_names]
+    return reduce(DataFrame.unionAll, counts)
