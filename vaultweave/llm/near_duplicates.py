@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -66,7 +66,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = list(_sets(part.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_key(s) for s in sets], pa.binary()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_key", "shingles"])
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["set_key", "shingles"])
 
 
 def sign(documents: DataFrame) -> DataFrame:
@@ -139,7 +139,8 @@ def _open_members(buckets: DataFrame, linked: DataFrame) -> DataFrame:
 def _spanning_links(members: pa.Table) -> pa.Table:
     """Links between components inside one block, as few as keep their members together."""
     keys = members.column("set_key").to_pylist()
-    sets = [np.frombuffer(s, np.uint64) for s in members.column("shingles").to_pylist()]
+    lists = members.column("shingles").combine_chunks()
+    sets = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
     sizes = np.array([len(s) for s in sets])
     _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -181,15 +182,10 @@ def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series((a == b).mean(axis=1) >= wanted - room)
 
 
-@F.pandas_udf(BooleanType())
-def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
+def _linked(left: str, right: str) -> Column:
     """Whether two full sets reach the wanted similarity."""
-    result = []
-    for x, y in zip(left, right, strict=True):
-        a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        result.append(100 * both >= SIMILARITY_PERCENT * (len(a) + len(b) - both))
-    return pd.Series(result, dtype=bool)
+    both = F.size(F.array_intersect(left, right))
+    return 100 * both >= SIMILARITY_PERCENT * (F.size(left) + F.size(right) - both)
 
 
 def _attach(pairs: DataFrame, classes: DataFrame, column: str) -> DataFrame:
@@ -205,7 +201,7 @@ def _shingles_of(keys: DataFrame, classes: DataFrame, documents: DataFrame) -> D
     texts = documents.join(named.select(F.col("doc_id").alias("wanted")).distinct(),
                            F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     # Rows that repeat a doc_id may hold other texts; those of no named class go again.
-    return stored(texts.select("text").mapInArrow(_full_sets, "set_key binary, shingles binary")
+    return stored(texts.select("text").mapInArrow(_full_sets, "set_key binary, shingles array<long>")
                   .join(named.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]),
                   "shingle_sets")
 

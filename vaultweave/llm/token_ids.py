@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -106,18 +107,17 @@ class DocumentEncoder:
         plain = [w for w in words if w not in closed]
         ids = dict(zip(plain, self._encode_words(plain), strict=True))
         marks = dict(zip(",.", self._encode([",", "."]), strict=True))
-        for word in words:
-            if word in closed:
-                own = ids.get(word[:-1])
-                if own is None:
-                    start = self._starts[slots[word[:-1]]]
-                    own = self._flat[start:start + self._sizes[slots[word[:-1]]]].tolist()
-                own = own + marks[word[-1]]
-            else:
-                own = ids[word]
-            self._starts.append(len(self._flat))
-            self._sizes.append(len(own))
-            self._flat.extend(own)
+        for word in closed:
+            own = ids.get(word[:-1])
+            if own is None:
+                start = self._starts[slots[word[:-1]]]
+                own = self._flat[start:start + self._sizes[slots[word[:-1]]]].tolist()
+            ids[word] = own + marks[word[-1]]
+        owns = [ids[word] for word in words]
+        sizes = list(map(len, owns))
+        self._starts.extend(accumulate(sizes[:-1], initial=len(self._flat)) if sizes else ())
+        self._sizes.extend(sizes)
+        self._flat.extend(chain.from_iterable(owns))
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text starts (one more entry than texts).
