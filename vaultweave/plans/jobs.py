@@ -17,13 +17,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultweave.operators import deletions, reading, relationships, slicing
+from vaultweave.operators import deletions, reading, reconciliation, relationships, slicing
 from vaultweave.operators.audit import ingest_validation, integrity_audit, null_key_rows
 from vaultweave.operators.loaders import hub_delta, keep_one_per_run
 from vaultweave.operators import staging
 from vaultweave.operators.staging import stage
-from vaultweave.plans import loads, mart
+from vaultweave.plans import loads, mart, upkeep
+from vaultweave.plans.customer_dimension import customer_history
 from vaultweave.plans.order_model import ORDER_VAULT
+from vaultweave.plans.supplier_sales import supplier_sales
 from vaultweave.sources import raw
 from vaultweave.sources.store import Vault, listing, replace_table
 from vaultweave.sources.workspace import work_location
@@ -480,6 +482,18 @@ def mart_as_of(spark: SparkSession, source_dir: str, t: datetime = DEFAULT_AS_OF
     return mart.mart_as_of(full_vault(spark, source_dir), t)
 
 
+def mart_supplier_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales, returns and supply cost per supplier, replaced in full and read back."""
+    path = work_location(spark, "mart_supplier_sales")
+    replace_table(supplier_sales(full_vault(spark, source_dir)), path)
+    return spark.read.parquet(path)
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's periods of unchanged attributes, balance and nation."""
+    return customer_history(full_vault(spark, source_dir), _kept(spark, source_dir, "stage_customer"))
+
+
 def customer_nation_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's current nation and since when."""
     kept = _kept(spark, source_dir, "stage_customer")
@@ -685,6 +699,14 @@ def date_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def _snapshots(spark: SparkSession, source_dir: str, spec) -> tuple[DataFrame, list[datetime]]:
+    """A source's full snapshots in the layout of its extracts, and their times in order."""
+    rows = spark.read.parquet(raw.raw_path(source_dir, spec.source.replace("raw_", "snapshot_")))
+    # One value per snapshot.
+    times = [r[0].astimezone(UTC) for r in rows.select("snapshot_ts").distinct().collect()]
+    return rows.withColumnRenamed("snapshot_ts", "extract_ts"), sorted(times)
+
+
 def deletion_markers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions of customers and orders from extracts and full snapshots, deletions included.
 
@@ -695,14 +717,69 @@ def deletion_markers(spark: SparkSession, source_dir: str) -> DataFrame:
     for hub in ("hub_customer", "hub_order"):
         key, spec = ORDER_VAULT.spec(hub).business_key, ORDER_VAULT.stage(ORDER_VAULT.spec(hub).stage)
         extracts = raw.read_raw(spark, source_dir, spec.source)
-        snapshots = spark.read.parquet(raw.raw_path(source_dir, spec.source.replace("raw_", "snapshot_")))
-        # One value per snapshot.
-        times = [r[0].astimezone(UTC) for r in snapshots.select("snapshot_ts").distinct().collect()]
-        rows = extracts.unionByName(snapshots.withColumnRenamed("snapshot_ts", "extract_ts"))
-        kept = keep_one_per_run(stage(rows, spec, for_loading=True), spec)
+        snapshots, times = _snapshots(spark, source_dir, spec)
+        kept = keep_one_per_run(stage(extracts.unionByName(snapshots), spec, for_loading=True), spec)
         for satellite in ORDER_VAULT.satellites:
             if satellite.stage == spec.name:
-                history = deletions.history_with_deletions(kept, sorted(times), key, satellite)
+                history = deletions.history_with_deletions(kept, times, key, satellite)
                 versions.append(history.toDF("business_key", "valid_from", "is_deleted")
                                 .select(F.lit(satellite.name).alias("table_name"), "*"))
     return reduce(DataFrame.unionAll, versions)
+
+
+def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and orders on which the loaded vault and a full source snapshot disagree."""
+    vault, found = full_vault(spark, source_dir), []
+    for name in ("hub_customer", "hub_order"):
+        hub = ORDER_VAULT.spec(name)
+        spec = ORDER_VAULT.stage(hub.stage)
+        snapshots, times = _snapshots(spark, source_dir, spec)
+        kept = keep_one_per_run(stage(snapshots, spec, for_loading=True), spec)
+        satellites = [s for s in ORDER_VAULT.satellites if s.stage == spec.name]
+        found.append(reconciliation.differences(vault, kept, times, hub, satellites))
+    return reduce(DataFrame.unionAll, found)
+
+
+# ----------------------------------------------------------------- upkeep
+
+
+def vault_init(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reset a loaded vault to empty typed tables; columns and row counts of the stored tables."""
+    vault, _ = loaded_vault(spark, source_dir, "vault_init")
+    count = {"rows": lambda _: F.count(F.lit(1))}
+    before = {r.table_name: r.rows for r in upkeep.table_totals(vault, **count).collect()}
+    upkeep.reset(vault)
+    after = {r.table_name: r.rows for r in upkeep.table_totals(vault, **count).collect()}
+    rows = []
+    for name in vault.schemas:
+        stored = spark.read.option("recursiveFileLookup", "true").parquet(vault.path(name))
+        rows += [(name, column, position, kind, before[name], after[name])
+                 for position, (column, kind) in enumerate(stored.dtypes, start=1)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, "
+                                       "data_type string, rows_before bigint, rows_after bigint")
+
+
+def vault_run_rollback(spark: SparkSession, source_dir: str,
+                       t: datetime = DEFAULT_INCREMENT_FROM) -> DataFrame:
+    """Take the runs from ``t`` on back out of a loaded vault; rows removed and left per table."""
+    vault, _ = loaded_vault(spark, source_dir, "vault_run_rollback")
+    removed = upkeep.roll_back(vault, t)
+    counts = spark.createDataFrame(list(removed.items()), "table_name string, rows_removed bigint")
+    return counts.join(upkeep.table_totals(vault, rows_left=lambda _: F.count(F.lit(1))), "table_name")
+
+
+def vault_file_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a vault month by month, then merge its small files; rows and files per table."""
+    src = sources(spark, source_dir)
+    vault = loads.open_vault(spark, work_location(spark, "vault_file_compaction"))
+    runs = loads.discover_runs(src)
+    for month in sorted({(r.load_ts.year, r.load_ts.month) for r in runs}):
+        loads.load_runs(vault, src, [r for r in runs if (r.load_ts.year, r.load_ts.month) == month])
+    before = {name: len(vault.data_files(name)) for name in vault.schemas}
+    upkeep.compact(vault)
+    files = spark.createDataFrame([(name, n, len(vault.data_files(name))) for name, n in before.items()],
+                                  "table_name string, files_before bigint, files_after bigint")
+    totals = upkeep.table_totals(vault, rows=lambda _: F.count(F.lit(1)),
+                                 distinct_keys=lambda table: F.countDistinct(table.columns[0]))
+    return totals.join(files, "table_name").select(
+        "table_name", "rows", "distinct_keys", "files_before", "files_after")

@@ -259,7 +259,7 @@ def null_key_counts(sources: Mapping[str, DataFrame]) -> dict[str, int]:
 
 
 def _log_path(vault: Vault) -> str:
-    return f"{vault.location}/_load_log"
+    return vault.path("_load_log")
 
 
 def load_log(vault: Vault) -> DataFrame:

@@ -5,6 +5,11 @@ insert-only: loads append and never rewrite stored rows.  Every append has a fol
 of its own, so one that broke off is written again without leaving half its rows.  Derived tables such
 as marts are replaced whole.  Reads always list the folder afresh, so a load
 sees the rows appended by the previous one.
+
+Upkeep (a reset, taking runs back, merging small files) writes a table's new content to
+a folder of its own, which counts from the moment its write has finished.  A stop midway
+thus leaves the old content in force.  Replaced files are not read any more but stay
+on storage; nothing here deletes them.
 """
 
 from __future__ import annotations
@@ -99,19 +104,29 @@ class Vault:
         self.rebalance_writes = rebalance_writes
 
     def path(self, name: str) -> str:
+        """The folder of the table's content in force."""
+        rewritten = f"{self.location}/rewritten/{name}"
+        if path_exists(self.spark, rewritten):
+            finished = [p for p in _children(self.spark, rewritten)
+                        if path_exists(self.spark, f"{p}/base/_SUCCESS")]
+            if finished:
+                return max(finished)
         return f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
-    def create(self) -> Vault:
-        """Create every table that does not exist yet, empty and typed."""
-        for name, schema in self.schemas.items():
-            if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(
-                    self.path(name)
-                )
-        return self
+    def data_files(self, name: str) -> list[tuple[str, int]]:
+        """Path and length of every data file that makes up the table."""
+        return [(path, length) for path, length, _ in listing(self.spark, [self.path(name)])
+                if path.rsplit("/", 1)[1][0] not in "._"]
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows``, which may read the table, in place of its content, in one step."""
+        parent, _, last = self.path(name).rpartition("/")
+        number = int(last.split("-")[0]) + 1 if parent.endswith(f"/rewritten/{name}") else 1
+        folder = f"{self.location}/rewritten/{name}/{number:09d}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{folder}/base")
 
     def table(self, name: str, without: str | None = None) -> DataFrame:
         """The stored rows, except those of the commit ``without``.
