@@ -106,7 +106,12 @@ def integrity_audit(tables: Mapping[str, DataFrame], model: VaultModel) -> DataF
         for parent_col, parent_table in zip(link.parents, link.parent_tables):
             parent_keys = tables[parent_table].select(
                 F.col(key_of[parent_table]).alias(parent_col)).distinct()
-            missing = t.join(parent_keys, parent_col, "left_anti").agg(F.count(F.lit(1)).alias("v"))
+            # Counted per parent first, so a parent on many rows costs one row per task.
+            missing = (
+                t.groupBy(parent_col).agg(F.count(F.lit(1)).alias("n"))
+                .join(parent_keys, parent_col, "left_anti")
+                .agg(F.sum("n").alias("v"))
+            )
             parts.append(_row("missing_parent", link.name, parent_col, missing))
     for sat in model.satellites:
         parent_keys = tables[sat.parent_table].select(
