@@ -107,7 +107,7 @@ def measure(documents: DataFrame, keep_row: bool = False) -> DataFrame:
     for null and empty texts.  ``keep_row`` adds the whole ``row`` as a struct.
     """
     carried = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"),
-                               F.col("source").cast("string"), *[F.struct("*").alias("row")] * keep_row, "text")
+                               F.col("source").cast("string"), F.struct("*").alias("row") if keep_row else "text")
     schema = carried.drop("text").schema
     for name in _COUNTS:
         schema = schema.add(name, "long")
@@ -115,6 +115,8 @@ def measure(documents: DataFrame, keep_row: bool = False) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if keep_row:  # the row has the text already, so it is sent once
+                batch = batch.append_column("text", batch.column("row").field("text"))
             for part in text_slices(batch, "text"):
                 counts = text_statistics(part.column("text"))
                 yield pa.RecordBatch.from_arrays(

@@ -28,7 +28,10 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of about ``max_bytes`` of text, at least one row each."""
+    """Cut a batch into slices of about ``max_bytes`` of text, at least one row each.
+
+    Worker processes outlive their tasks, so free Arrow memory is given back after each batch.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start, total = 0, 0
     for row, size in enumerate(sizes):
@@ -38,3 +41,4 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) ->
         total += size
     if start < batch.num_rows:
         yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
