@@ -120,6 +120,16 @@ def test_one_document_of_each_group_stays(spark, odd_documents, no_documents):
     assert near_duplicates.drop_near_duplicates(no_documents).count() == 0
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rows = [(None, prose(k, 60)) for k in range(5)] + [(7, prose(10 + k, 60)) for k in range(4)]
+    rows += [(None, ""), (None, None), (None, " "), (8, "")]
+    copies = [(None, prose(0, 60)), (7, prose(10, 60)), (9, prose(1, 60).upper())]
+    frame = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    kept = Counter(tuple(r) for r in near_duplicates.drop_near_duplicates(frame).collect())
+    # The copy with an id stands for the one without.
+    assert kept == Counter(rows) - Counter([(None, prose(1, 60))]) + Counter(copies[2:])
+
+
 def test_components_of_a_graph(spark):
     edges = [(5, 4), (4, 3), (3, 2), (2, 1), (1, 1), (9, 8), (8, 9), (7, None), *[(20, k) for k in range(21, 60)], (59, 60)]
     frame = spark.createDataFrame(edges, "a long, b long")

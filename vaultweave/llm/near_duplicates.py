@@ -222,7 +222,7 @@ def _other_links(buckets: DataFrame, linked: DataFrame, classes: DataFrame, docu
             .applyInArrow(_spanning_links, "a binary, b binary"))
 
 
-def group_near_duplicates(documents: DataFrame, keep_text_key: bool = False) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, keep_keys: bool = False) -> DataFrame:
     """The near-duplicate component of every document.
 
     Words are lower-cased in A-Z.  A document's set holds its distinct runs of
@@ -232,8 +232,10 @@ def group_near_duplicates(documents: DataFrame, keep_text_key: bool = False) ->
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` that links lead to) and ``kept`` (whether it is its own component's smallest).
     Null and empty texts have 0 shingles and are linked with nothing.  Repeated rows are
-    linked with each other and stay; of null ids only the text counts.  ``keep_text_key``
-    adds ``text_key``, a fingerprint that tells rows of one id apart.
+    linked with each other and stay; of null ids only the text counts.  ``keep_keys`` adds
+    ``text_key``, a fingerprint that tells rows of one id apart, and ``component``, the key
+    of the component itself: ids may be null or shared by unrelated texts.  It is null for
+    texts without words.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = stored(sign(documents), "signatures")
@@ -251,12 +253,12 @@ def group_near_duplicates(documents: DataFrame, keep_text_key: bool = False) ->
         linked.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = placed.join(smallest, "component").select("set_key", "component_id")
+    named = placed.join(smallest, "component").select("set_key", "component", "component_id")
     return (signed.join(named, "set_key", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
-                    *["text_key"] * keep_text_key))
+                    *["text_key", "component"] * keep_keys))
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,14 +269,17 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate component, with all its columns.
 
-    The one with the smallest ``doc_id`` stays, once if its row is repeated.  Documents
-    without words stay once for each id.
+    The one with the smallest ``doc_id`` stays, once if its row is repeated; without any id,
+    one of them stays.  Documents without words are copies of nothing, so all of them stay.
     """
     key = F.xxhash64("text")
-    groups = group_near_duplicates(documents, keep_text_key=True).where("kept")
-    chosen = stored(groups.groupBy("component_id", (F.col("n_shingles") == 0).alias("empty"))
-                    .agg(F.min("text_key").alias("chosen_text"), F.count(F.lit(1)).alias("copies"))
-                    .select(F.col("component_id").alias("chosen_id"), "chosen_text", "copies"), "chosen")
+    groups = group_near_duplicates(documents, keep_keys=True).where("kept")
+    same_text = ["component_id", "text_key"]
+    chosen = stored(
+        groups.where("component is not null").groupBy("component", "component_id")
+        .agg(F.min("text_key").alias("text_key"), F.count(F.lit(1)).alias("copies")).select(*same_text, "copies")
+        .union(groups.where("component is null").select(*same_text, F.lit(1).cast("long")).distinct())
+        .select(F.col("component_id").alias("chosen_id"), F.col("text_key").alias("chosen_text"), "copies"), "chosen")
     rows = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (key == F.col("chosen_text")))
     single = rows.where("copies = 1").select(*documents.columns)
     repeated = chosen.where("copies > 1")
