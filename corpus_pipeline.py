@@ -26,8 +26,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of every group of near copies, which share 80 percent of their word runs or more."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

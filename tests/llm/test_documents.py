@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
@@ -70,7 +71,7 @@ def test_lines_are_cut_by_their_share_of_the_site(spark):
     assert site_lines.drop_boilerplate(frame.limit(0)).count() == 0
 
 
-def brute_components(rows: list[tuple]) -> list[tuple]:
+def brute_components(rows: list[tuple], percent: int) -> list[tuple]:
     sets = []
     for _, text in rows:
         words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -79,7 +80,7 @@ def brute_components(rows: list[tuple]) -> list[tuple]:
     for a in range(len(rows)):
         for b in range(a):
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+            if both and 100 * both >= percent * len(sets[a] | sets[b]):
                 old, new = root[a], root[b]
                 root = [new if r == old else r for r in root]
     least = {}
@@ -101,14 +102,15 @@ def near_copies(seed: int, count: int, edits: int) -> list[str]:
     return texts
 
 
-def test_components_equal_brute_force(spark, odd_rows, monkeypatch):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_components_equal_brute_force(spark, odd_rows, monkeypatch, percent):
     """Copies whose similarity lies around the limit, so some links exist and others don't."""
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 7)
     rows = [*odd_rows, *enumerate(near_copies(1, 25, 2), 100), *enumerate(near_copies(2, 25, 3), 200),
             *enumerate(near_copies(3, 10, 1), 300), (400, prose(9, 80)), (401, prose(9, 80).upper())]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("minima", F.lit(1))
-    got = near_duplicates.group_near_duplicates(frame).collect()
-    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == brute_components(rows)
+    got = near_duplicates.group_near_duplicates(frame, percent).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == brute_components(rows, percent)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got if r.doc_id is not None)
 
 

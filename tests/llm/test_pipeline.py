@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 from vaultweave.llm.tables import read_table, stored
 
 
@@ -23,3 +24,10 @@ def test_stages_take_odd_and_no_documents(spark, data_dir, odd_documents, no_doc
     for docs in (odd_documents, no_documents):
         for _, stage in corpus_pipeline.STAGES:
             stored(stage(spark, docs, f"{data_dir}/sf0.001"), "stage")
+
+
+def test_near_copies_from_80_percent_upwards_go(spark, data_dir):
+    words = prose(1, 104).split()  # 100 runs of five words; two changes leave 90 of 110 in common
+    changed = [*words[:30], "new", *words[31:70], "newer", *words[71:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, data_dir).collect()] == [1]

@@ -23,15 +23,22 @@ from vaultweave.llm.tables import read_table, stored, text_slices
 from vaultweave.llm.word_arrays import Texts, mix, shingle_set
 
 SHINGLE_WORDS = 5
-BANDS = 24
-BAND_ROWS = 6
-SIMILARITY_PERCENT = 85
+# Hash minima of a signature, cut into bands of equal length.
+MINIMA = 144
+# Chance at which two sets that are just alike enough may share no band.
+MISSED = 2e-5
 # Members of a bucket compared at once; bounds a task's memory.
 BLOCK_MEMBERS = 500
 # Standard deviations below the wanted similarity at which a signature rules a pair out.
 _DOUBT = 5.0
 
 
+def band_rows(percent: int) -> int:
+    """The longest bands that still bring sets of this similarity together."""
+    return max((rows for rows in range(2, MINIMA + 1)
+                if (1 - (percent / 100) ** rows) ** (MINIMA // rows) <= MISSED), default=1)
+
+
 def _hash_family(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Odd factors and summands of ``count`` universal hash functions modulo 2^32."""
     seeds = mix(np.arange(1, 2 * count + 1, dtype=np.uint64)).astype(np.uint32)
@@ -75,7 +82,7 @@ def sign(documents: DataFrame) -> DataFrame:
     A text without words has 0 shingles and null ``set_key`` and ``minima``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family = _hash_family(BANDS * BAND_ROWS)
+        family = _hash_family(MINIMA)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 sizes, keys, minima = [], [], []
@@ -93,26 +100,27 @@ def sign(documents: DataFrame) -> DataFrame:
         run, "doc_id long, text_key long, n_shingles long, set_key binary, minima binary")
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
+def _buckets(classes: DataFrame, percent: int) -> DataFrame:
     """One row per class and band: the ``bucket`` in which alike classes meet."""
-    width = 4 * BAND_ROWS
+    rows = band_rows(percent)
+    width = 4 * rows
     bands = F.array(*[F.xxhash64(F.lit(band), F.substring("minima", 1 + band * width, width))
-                      for band in range(BANDS)])
+                      for band in range(MINIMA // rows)])
     return classes.select("set_key", "n_shingles", F.explode(bands).alias("bucket"))
 
 
-def _sizes_fit(left: str, right: str):
+def _sizes_fit(left: str, right: str, percent: int) -> Column:
     """Sets whose sizes differ too much can't be alike enough."""
-    return (100 * F.least(left, right)) >= (SIMILARITY_PERCENT * F.greatest(left, right))
+    return (100 * F.least(left, right)) >= (percent * F.greatest(left, right))
 
 
-def _star_pairs(buckets: DataFrame) -> DataFrame:
+def _star_pairs(buckets: DataFrame, percent: int) -> DataFrame:
     """Each member of a bucket with the bucket's smallest member."""
     hubs = (buckets.groupBy("bucket")
             .agg(F.min(F.struct("set_key", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("members"))
             .where("members > 1").select("bucket", F.col("hub.set_key").alias("a"),
                                          F.col("hub.n_shingles").alias("a_size")))
-    return (buckets.join(hubs, "bucket").where("set_key <> a").where(_sizes_fit("a_size", "n_shingles"))
+    return (buckets.join(hubs, "bucket").where("set_key <> a").where(_sizes_fit("a_size", "n_shingles", percent))
             .select("a", F.col("set_key").alias("b")).distinct())
 
 
@@ -136,7 +144,7 @@ def _open_members(buckets: DataFrame, linked: DataFrame) -> DataFrame:
                     "set_key", "component"))
 
 
-def _spanning_links(members: pa.Table) -> pa.Table:
+def _spanning_links(members: pa.Table, percent: int) -> pa.Table:
     """Links between components inside one block, as few as keep their members together."""
     keys = members.column("set_key").to_pylist()
     lists = members.column("shingles").combine_chunks()
@@ -156,7 +164,7 @@ def _spanning_links(members: pa.Table) -> pa.Table:
         both += block @ block.T
     union = sizes[:, None] + sizes[None, :] - both
     component = np.unique(members.column("component").to_pylist(), return_inverse=True)[1]
-    linked = (100 * both >= SIMILARITY_PERCENT * union) | (component[:, None] == component[None, :])
+    linked = (100 * both >= percent * union) | (component[:, None] == component[None, :])
     unseen, pairs = np.ones(len(sets), bool), []
     for first in range(len(sets)):
         queue = [first] if unseen[first] else []
@@ -171,21 +179,25 @@ def _spanning_links(members: pa.Table) -> pa.Table:
                      "b": pa.array([p[1] for p in pairs], pa.binary())})
 
 
-@F.pandas_udf(BooleanType())
-def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
+def _alike(left: str, right: str, percent: int) -> Column:
     """Whether signatures leave room for the wanted similarity."""
-    if not len(left):
-        return pd.Series([], dtype=bool)
-    a, b = (np.frombuffer(b"".join(side), np.uint32).reshape(len(side), -1) for side in (left, right))
-    wanted = SIMILARITY_PERCENT / 100
-    room = _DOUBT * (wanted * (1 - wanted) / a.shape[1]) ** 0.5
-    return pd.Series((a == b).mean(axis=1) >= wanted - room)
+    wanted = percent / 100
+
+    @F.pandas_udf(BooleanType())
+    def room_left(left: pd.Series, right: pd.Series) -> pd.Series:
+        if not len(left):
+            return pd.Series([], dtype=bool)
+        a, b = (np.frombuffer(b"".join(side), np.uint32).reshape(len(side), -1) for side in (left, right))
+        room = _DOUBT * (wanted * (1 - wanted) / a.shape[1]) ** 0.5
+        return pd.Series((a == b).mean(axis=1) >= wanted - room)
+
+    return room_left(left, right)
 
 
-def _linked(left: str, right: str) -> Column:
+def _linked(left: str, right: str, percent: int) -> Column:
     """Whether two full sets reach the wanted similarity."""
     both = F.size(F.array_intersect(left, right))
-    return 100 * both >= SIMILARITY_PERCENT * (F.size(left) + F.size(right) - both)
+    return 100 * both >= percent * (F.size(left) + F.size(right) - both)
 
 
 def _attach(pairs: DataFrame, classes: DataFrame, column: str) -> DataFrame:
@@ -206,28 +218,29 @@ def _shingles_of(keys: DataFrame, classes: DataFrame, documents: DataFrame) -> D
                   "shingle_sets")
 
 
-def _star_links(buckets: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+def _star_links(buckets: DataFrame, classes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs of the stars whose signatures, and then whose full sets, are alike enough."""
-    likely = stored(_attach(_star_pairs(buckets), classes, "minima").where(_alike("a_minima", "b_minima"))
-                    .select("a", "b"), "likely_pairs")
+    likely = stored(_attach(_star_pairs(buckets, percent), classes, "minima")
+                    .where(_alike("a_minima", "b_minima", percent)).select("a", "b"), "likely_pairs")
     sets = _shingles_of(likely.select(F.explode(F.array("a", "b")).alias("set_key")), classes, documents)
-    return _attach(likely, sets, "shingles").where(_linked("a_shingles", "b_shingles")).select("a", "b")
+    return _attach(likely, sets, "shingles").where(_linked("a_shingles", "b_shingles", percent)).select("a", "b")
 
 
-def _other_links(buckets: DataFrame, linked: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+def _other_links(buckets: DataFrame, linked: DataFrame, classes: DataFrame, documents: DataFrame,
+                 percent: int) -> DataFrame:
     """Links between components that share a bucket, from comparing full sets block by block."""
     members = stored(_open_members(buckets, linked), "open_members")
     sets = _shingles_of(members.select("set_key"), classes, documents)
     return (members.join(sets, "set_key").groupBy("bucket", "low", "high")
-            .applyInArrow(_spanning_links, "a binary, b binary"))
+            .applyInArrow(lambda block: _spanning_links(block, percent), "a binary, b binary"))
 
 
-def group_near_duplicates(documents: DataFrame, keep_keys: bool = False) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, percent: int = 85, keep_keys: bool = False) -> DataFrame:
     """The near-duplicate component of every document.
 
     Words are lower-cased in A-Z.  A document's set holds its distinct runs of
     ``SHINGLE_WORDS`` words; a shorter text is one shingle.  Documents are linked when
-    their sets have at least ``SIMILARITY_PERCENT`` percent of their union in common.
+    their sets have at least ``percent`` percent of their union in common.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` that links lead to) and ``kept`` (whether it is its own component's smallest).
@@ -242,10 +255,10 @@ def group_near_duplicates(documents: DataFrame, keep_keys: bool = False) -> Data
     classes = stored(signed.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("minima").alias("minima")), "shingle_classes")
-    buckets = stored(_buckets(classes), "buckets")
-    links = stored(_star_links(buckets, classes, documents), "star_links")
+    buckets = stored(_buckets(classes, percent), "buckets")
+    links = stored(_star_links(buckets, classes, documents, percent), "star_links")
     linked = connected_components(links)
-    rest = stored(_other_links(buckets, linked, classes, documents), "other_links")
+    rest = stored(_other_links(buckets, linked, classes, documents, percent), "other_links")
     if not rest.isEmpty():
         # The first components stand in for all links found so far.
         linked = connected_components(linked.select(F.col("component").alias("a"), F.col("node").alias("b")).union(rest))
@@ -262,18 +275,18 @@ def group_near_duplicates(documents: DataFrame, keep_keys: bool = False) -> Data
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The near-duplicate component of every document of the corpus."""
-    return group_near_duplicates(read_table(spark, source_dir, "documents"))
+    """The near-duplicate component of every document of the corpus, linked from 85 percent upwards."""
+    return group_near_duplicates(read_table(spark, source_dir, "documents"), percent=85)
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate component, with all its columns.
+def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """One document of each component of texts alike by ``percent``, with all its columns.
 
     The one with the smallest ``doc_id`` stays, once if its row is repeated; without any id,
     one of them stays.  Documents without words are copies of nothing, so all of them stay.
     """
     key = F.xxhash64("text")
-    groups = group_near_duplicates(documents, keep_keys=True).where("kept")
+    groups = group_near_duplicates(documents, percent, keep_keys=True).where("kept")
     same_text = ["component_id", "text_key"]
     chosen = stored(
         groups.where("component is not null").groupBy("component", "component_id")
