@@ -71,6 +71,21 @@ def test_lines_are_cut_by_their_share_of_the_site(spark):
     assert site_lines.drop_boilerplate(frame.limit(0)).count() == 0
 
 
+def test_near_copies_do_not_make_boilerplate(spark):
+    """A tenth of the site are near copies of one page; the menu is on all other pages."""
+    def page(seed: int) -> list[str]:
+        return [prose(100 * seed + k, 10) for k in range(20)]
+
+    rows = [(k, "\n".join(["menu", *page(k)])) for k in range(1, 181)]
+    for k in range(20):
+        lines = page(0)
+        lines[k] = f"changed{k} {lines[k].split(' ', 1)[1]}"
+        rows.append((1000 + k, "\n".join(lines)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    got = {r.doc_id: r.text for r in site_lines.drop_boilerplate(frame).collect()}
+    assert got == {k: text.removeprefix("menu\n") for k, text in rows}
+
+
 def brute_components(rows: list[tuple], percent: int) -> list[tuple]:
     sets = []
     for _, text in rows:
