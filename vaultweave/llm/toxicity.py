@@ -191,7 +191,9 @@ def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -
     document is neither held out nor learned from.
     """
     marked = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
-    known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
+    # Labels grow with the documents, so they are never broadcast.
+    known = (labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
+             .hint("merge"))
     model = learn(marked.where("not held_out").join(known, "doc_id").select("text", "toxic"))
     return score(marked, model).select(
         "doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
