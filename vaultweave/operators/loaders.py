@@ -17,13 +17,11 @@ give:
   its fingerprint differs it is refused, never written, so replaying old
   extracts cannot put history out of order.
 
-Plans: the keep rule is a ``row_number() == 1`` window, which Spark runs with a
-map-side partial group limit, so a hot key in one batch is cut down before the
-shuffle and afterwards each key holds at most one row per run.  Hubs and links
-are partial/final hash aggregates and one anti join.  Satellites read only key,
-``valid_from`` and fingerprint of the stored history, reduce it to one row per
-key with a partial aggregate before its shuffle, and order the new rows per key
-in one window.
+Plans: rows that are partitioned by their entity's key stay so through the keep rule, hubs and
+satellites, whose windows and aggregates then need no exchange.  Links aggregate and exchange
+keys only.  Satellites read only key, ``valid_from`` and fingerprint of the stored history and
+reduce it to one row per key with a partial aggregate before its shuffle.  :func:`matching`
+cuts stored tables to the keys of a small batch first.
 """
 
 from __future__ import annotations
@@ -61,6 +59,14 @@ def keep_one_per_run(staged: DataFrame, spec: StageSpec) -> DataFrame:
     )
 
 
+def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``batch``, which must be small.
+
+    The batch's keys are broadcast, so the stored table is scanned but not shuffled.
+    """
+    return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def _stamp(load_ts: Column, src_name: str) -> list[Column]:
     return [load_ts.alias("load_dts"), F.lit(src_name).alias("record_source")]
 

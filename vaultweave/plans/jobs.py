@@ -71,10 +71,11 @@ def full_vault(spark: SparkSession, source_dir: str) -> loads.MaterializedVault:
         return _FULL_VAULTS[key]
 
 
-def loaded_vault(spark: SparkSession, source_dir: str, name: str) -> tuple[Vault, loads.LoadReport]:
+def loaded_vault(spark: SparkSession, source_dir: str, name: str,
+                 buckets: int | None = None) -> tuple[Vault, loads.LoadReport]:
     """A stored vault holding every extract, loaded run by run in ascending order."""
     src = sources(spark, source_dir)
-    vault = loads.open_vault(spark, work_location(spark, name))
+    vault = loads.open_vault(spark, work_location(spark, name), buckets=buckets)
     report = loads.load_runs(vault, src, loads.discover_runs(src))
     return vault, report
 
@@ -521,9 +522,12 @@ def vault_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vault_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load every extract a second time onto the vault it built; nothing is inserted."""
+    """Load every extract a second time onto the vault it built; nothing is inserted.
+
+    The vault is bucketed, so the second load compares all stored rows without shuffling them.
+    """
     src = sources(spark, source_dir)
-    vault, _ = loaded_vault(spark, source_dir, "vault_rerun")
+    vault, _ = loaded_vault(spark, source_dir, "vault_rerun", int(spark.conf.get("spark.sql.shuffle.partitions")))
     return loads.load_runs(vault, src, loads.discover_runs(src)).frame(spark)
 
 
@@ -678,7 +682,7 @@ def dated_load_parts(vault: Vault, src, runs, stage_names) -> loads.LoadReport:
         for df in sliced.values():
             df.unpersist()
     full = loads.LoadReport({t: loads.TableResult(t) for t in ORDER_VAULT.table_names},
-                            report.null_key_rows, report.runs)
+                            report.sources, report.runs)
     for name, result in report.tables.items():
         full.tables[name] = result
     return full

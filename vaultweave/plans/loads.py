@@ -17,13 +17,14 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultweave.model import HubSpec, LinkSpec, RunContext, SatelliteSpec, StageSpec, VaultModel
+from vaultweave.model import SOURCE_NAME, HubSpec, LinkSpec, RunContext, SatelliteSpec, StageSpec, VaultModel
 from vaultweave.operators.loaders import (
     INSERT,
     REFUSED,
@@ -31,14 +32,21 @@ from vaultweave.operators.loaders import (
     hub_delta,
     keep_one_per_run,
     link_delta,
+    matching,
     satellite_changes,
     satellite_rows,
+    with_link_key,
 )
 from vaultweave.operators.staging import stage
 from vaultweave.plans.order_model import ORDER_VAULT
 from vaultweave.sources.raw import RAW_KEYS, RAW_TABLES, raw_schema
 from vaultweave.sources.store import Vault, listing, path_exists
 
+# Most rows of a batch whose keys are broadcast to the scan of the stored tables (16 bytes each).
+BROADCAST_ROWS = 100_000
+# Rows of a batch for each file that it adds to a table, and for each task that prepares one.
+ROWS_PER_FILE = 25_000
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 REPORT_SCHEMA = "table_name string, rows_inserted bigint"
@@ -123,34 +131,49 @@ def open_vault(
     location: str,
     model: VaultModel = ORDER_VAULT,
     rebalance_writes: bool = True,
+    buckets: int | None = None,
 ) -> Vault:
     """The vault at ``location``; tables not written yet read as empty.
 
-    ``rebalance_writes`` sizes appended files by data volume (see
-    :func:`~vaultweave.sources.store.write_counted`).
+    ``buckets`` makes a new vault keep its tables bucketed by key, so that large loads join
+    with stored rows without shuffling them.  It should be at least the session's number of
+    shuffle partitions; each load then adds a file per bucket.  ``rebalance_writes`` sizes the
+    files of other appends than those of :func:`load_runs` by data volume.
     """
-    return Vault(spark, location, vault_schemas(spark, model), rebalance_writes)
+    return Vault(spark, location, vault_schemas(spark, model), rebalance_writes, buckets)
+
 
+def _key(table: HubSpec | LinkSpec | SatelliteSpec) -> str:
+    return table.parent if isinstance(table, SatelliteSpec) else table.key
 
-def _delta(
-    spec: HubSpec | LinkSpec | SatelliteSpec,
-    hub_input: DataFrame,
+
+def table_delta(
+    table: HubSpec | LinkSpec | SatelliteSpec,
     kept: DataFrame,
     stored: DataFrame | None,
-    src_name: str,
-    open_end: datetime,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Rows to append for one table, and for satellites the rows with outcomes.
+    src_name: str = SOURCE_NAME,
+    small: bool = False,
+) -> DataFrame:
+    """What ``kept`` adds to a hub or link, or for satellites each kept row with its outcome.
 
-    Hubs need no keep rule: the first batch of a key is the same over all rows
-    or over the kept ones, so ``hub_input`` may be either.
+    For a ``small`` batch the stored rows, if there are any, are cut to its keys first.
     """
-    if isinstance(spec, HubSpec):
-        return hub_delta(hub_input, stored, spec, src_name), None
-    if isinstance(spec, LinkSpec):
-        return link_delta(kept, stored, spec, src_name), None
-    changes = satellite_changes(kept, stored, spec)
-    return satellite_rows(changes, spec, src_name, open_end), changes
+    if isinstance(table, LinkSpec):
+        kept = with_link_key(kept, table)
+    if small and stored is not None:
+        stored = matching(stored, kept, _key(table))
+    if isinstance(table, SatelliteSpec):
+        return satellite_changes(kept, stored, table)
+    return (hub_delta if isinstance(table, HubSpec) else link_delta)(kept, stored, table, src_name)
+
+
+def kept_rows(staged: DataFrame, spec: StageSpec, buckets: int | None = None) -> DataFrame:
+    """One row per key and run, partitioned by key for everything that follows.
+
+    This is the only exchange of whole rows in a load.
+    """
+    rows = staged.where(F.col(spec.key).isNotNull())
+    return keep_one_per_run(rows.repartition(buckets, spec.key) if buckets else rows.repartition(spec.key), spec)
 
 
 def stage_model(model: VaultModel, *stage_names: str) -> VaultModel:
@@ -218,9 +241,16 @@ class LoadReport:
     """Rows inserted and refused per vault table, plus NULL-key rows skipped per source."""
 
     tables: dict[str, TableResult]
-    null_key_rows: dict[str, int]
+    sources: Mapping[str, DataFrame]
     runs: list[RunContext]
 
+    @cached_property
+    def null_key_rows(self) -> dict[str, int]:
+        """Counted from the key columns of the loaded runs when first asked for."""
+        times = [r.load_ts for r in self.runs]
+        return null_key_counts({name: df.where(F.col("extract_ts").isin(times))
+                                for name, df in self.sources.items()})
+
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(t.table_name, t.rows_inserted) for t in self.tables.values()], REPORT_SCHEMA
@@ -332,17 +362,15 @@ def load_runs(
     ``parallel_stages`` stages are loaded as concurrent Spark jobs; small tables
     then no longer wait for the large ones.
     """
-    report = LoadReport({t: TableResult(t) for t in model.table_names}, {}, list(runs))
     sourced = {s.source for s in model.stages}
     present = {name: df for name, df in sources.items() if name in sourced}
+    report = LoadReport({t: TableResult(t) for t in model.table_names}, present, list(runs))
     base = commit or uuid.uuid4().hex
     for number, group in enumerate(_groups(runs, runs_per_commit)):
         in_group = {
             name: df.where(F.col("extract_ts").isin([r.load_ts for r in group]))
             for name, df in present.items()
         }
-        for name, n in null_key_counts(in_group).items():
-            report.null_key_rows[name] = report.null_key_rows.get(name, 0) + n
 
         def load_stage(spec, group=group, in_group=in_group, name=f"{base}-{number}"):
             if spec.source not in in_group:
@@ -353,14 +381,17 @@ def load_runs(
                     vault.spark, f"{_stage_log(vault, spec.name, name)}/_SUCCESS"):
                 return []
             staged = stage(in_group[spec.source], spec, for_loading=True)
-            kept = keep_one_per_run(staged, spec).repartition(spec.key)
+            kept = kept_rows(staged, spec, vault.buckets)
             if materialize == "checkpoint":
                 kept = kept.checkpoint(eager=True)
             else:
                 kept.persist(StorageLevel.MEMORY_AND_DISK)
             try:
+                # Computes the rows; only then does Spark know how they are partitioned.
+                size = kept.count()
                 results = [
-                    _load_table(vault, t, kept, group[0].src_name, group[0].open_end, write, name)
+                    _load_table(vault, t, kept, size, group[0].src_name, group[0].open_end, write, name)
+                    if size else TableResult(t.name)
                     for t in model.tables_of_stage(spec.name)
                 ]
             finally:
@@ -381,32 +412,39 @@ def _load_table(
     vault: Vault,
     table: HubSpec | LinkSpec | SatelliteSpec,
     kept: DataFrame,
+    size: int,
     src_name: str,
     open_end: datetime,
     write: bool,
     commit: str,
 ) -> TableResult:
-    stored = vault.table(table.name, without=commit)
-    delta, changes = _delta(table, kept, kept, stored, src_name, open_end)
+    stored = vault.table(table.name, without=commit) if vault.exists(table.name) else None
+    delta = table_delta(table, kept, stored, src_name, small=size <= BROADCAST_ROWS)
     result = TableResult(table.name)
-    if changes is None:
-        result.rows_inserted = vault.append(table.name, delta, commit) if write else delta.count()
+    if not isinstance(table, SatelliteSpec):
+        result.rows_inserted = _append(vault, table, delta, size, commit) if write else delta.count()
         return result
     if not write:
-        counts = changes.agg(
+        counts = delta.agg(
             F.count(F.when(F.col("_status") == INSERT, 1)).alias("ins"),
             F.count(F.when(F.col("_status") == REFUSED, 1)).alias("ref"),
         ).first()
         result.rows_inserted, result.rows_refused = int(counts.ins), int(counts.ref)
         return result
     observation = Observation()
-    changed = changes.where(F.col("_status") != UNCHANGED)
-    if vault.rebalance_writes:
-        changed = changed.hint("rebalance")
-    # Counted after the exchange, where a repeated task counts once.
-    observed = changed.observe(
+    # Counted by the tasks that write, where a repeated task counts once.
+    observed = delta.where(F.col("_status") != UNCHANGED).observe(
         observation, F.count(F.when(F.col("_status") == REFUSED, 1)).alias("refused"))
     rows = satellite_rows(observed, table, src_name, open_end)
-    result.rows_inserted = vault.append(table.name, rows, commit, rebalance=False)
+    result.rows_inserted = _append(vault, table, rows, size, commit)
     result.rows_refused = int(observation.get["refused"])
     return result
+
+
+def _append(vault: Vault, table: HubSpec | LinkSpec | SatelliteSpec, rows: DataFrame, size: int,
+            commit: str) -> int:
+    """Append what a batch of ``size`` rows adds to a table, without another exchange."""
+    if vault.buckets is None:
+        # Neighbouring partitions are joined, so a small batch doesn't leave many tiny files.
+        rows = rows.coalesce(-(-size // ROWS_PER_FILE))
+    return vault.append(table.name, rows, commit, rebalance=False)

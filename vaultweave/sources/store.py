@@ -6,6 +6,10 @@ of its own, so one that broke off is written again without leaving half its rows
 as marts are replaced whole.  Reads always list the folder afresh, so a load
 sees the rows appended by the previous one.
 
+A vault can keep its tables bucketed by their key.  Its tables then lie in a folder named for
+the number of buckets, so that every later reader and writer uses the same one.  Spark's
+catalog knows buckets only by table, so each read and append registers one for its duration.
+
 Upkeep (a reset, taking runs back, merging small files) writes a table's new content to
 a folder of its own, which counts from the moment its write has finished.  A stop midway
 thus leaves the old content in force.  Replaced files are not read any more but stay
@@ -15,7 +19,7 @@ on storage; nothing here deletes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -72,24 +76,29 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_counted(df: DataFrame, path: str, mode: str, rebalance: bool = True) -> int:
-    """Write ``df`` and return the number of rows written, counted by the tasks that write.
-
-    With ``rebalance`` the rows pass one more exchange first, so adaptive
-    execution sizes the output files by data volume (merging small partitions,
-    splitting skewed ones) rather than writing one file per shuffle partition
-    on every append.  A first bulk load whose partitions are already large can
-    skip that exchange.
-    """
+def count_written(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Let ``write`` write ``df`` and return its number of rows, counted by the tasks that write."""
     observation = Observation()
-    if rebalance:
-        df = df.hint("rebalance")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
     return int(observation.get["rows"])
 
 
+def _bucketed_location(spark: SparkSession, location: str, buckets: int | None) -> tuple[str, int | None]:
+    """Where the tables of a vault lie, and their number of buckets if they have any."""
+    found = [p.rsplit("/", 1)[1] for p in _children(spark, location)] if path_exists(spark, location) else []
+    stored = next((int(name.removeprefix("buckets-")) for name in found if name.startswith("buckets-")), None)
+    if buckets and found and stored != buckets:
+        raise ValueError(f"{location} holds tables with {stored or 'no'} buckets")
+    buckets = stored or buckets
+    return (f"{location}/buckets-{buckets}" if buckets else location), buckets
+
+
 class Vault:
-    """The tables of a vault under one folder, with their declared schemas."""
+    """The tables of a vault under one folder, with their declared schemas.
+
+    With ``buckets`` a new vault keeps each table bucketed by its first column, its key; a
+    vault that exists keeps to what it has.
+    """
 
     def __init__(
         self,
@@ -97,9 +106,10 @@ class Vault:
         location: str,
         schemas: Mapping[str, T.StructType],
         rebalance_writes: bool = True,
+        buckets: int | None = None,
     ):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location, self.buckets = _bucketed_location(spark, location.rstrip("/"), buckets)
         self.schemas = dict(schemas)
         self.rebalance_writes = rebalance_writes
 
@@ -126,7 +136,34 @@ class Vault:
         parent, _, last = self.path(name).rpartition("/")
         number = int(last.split("-")[0]) + 1 if parent.endswith(f"/rewritten/{name}") else 1
         folder = f"{self.location}/rewritten/{name}/{number:09d}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(f"{folder}/base")
+        if self._is_bucketed(name):
+            rows = rows.repartition(self.buckets, rows.columns[0])
+        self._write(name, rows, f"{folder}/base", "errorifexists")
+
+    def _is_bucketed(self, name: str) -> bool:
+        return bool(self.buckets) and name in self.schemas
+
+    def _write(self, name: str, rows: DataFrame, path: str, mode: str) -> None:
+        """Write a part of a table, bucketed if the table is."""
+        if not self._is_bucketed(name):
+            rows.write.mode(mode).parquet(path)
+            return
+        key, table = rows.columns[0], f"vault_part_{uuid.uuid4().hex}"
+        rows.write.mode(mode).format("parquet").option("path", path).bucketBy(
+            self.buckets, key).sortBy(key).saveAsTable(table)
+        # The table's files stay: it lies outside of the catalog's own folder.
+        self.spark.sql(f"DROP TABLE {table}")
+
+    def _read_buckets(self, name: str) -> DataFrame:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schemas[name].fields)
+        key, table = self.schemas[name].fields[0].name, f"vault_view_{uuid.uuid4().hex}"
+        path = self.path(name).replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+                       f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {self.buckets} BUCKETS LOCATION '{path}'")
+        try:
+            return self.spark.table(table)
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")
 
     def table(self, name: str, without: str | None = None) -> DataFrame:
         """The stored rows, except those of the commit ``without``.
@@ -142,6 +179,8 @@ class Vault:
             paths = [p for p in _children(self.spark, paths[0]) if p.rsplit("/", 1)[1] != own]
             if not paths:
                 return self.spark.createDataFrame([], schema)
+        elif self._is_bucketed(name):
+            return self._read_buckets(name)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def _commit_path(self, name: str, commit: str) -> str:
@@ -155,13 +194,19 @@ class Vault:
         then not read them (see :meth:`table`).  An append without rows leaves no file.
         """
         path = self._commit_path(name, commit or uuid.uuid4().hex)
-        rows = write_counted(conform(df, self.schemas[name]), path, "overwrite",
-                             self.rebalance_writes if rebalance is None else rebalance)
+        if not self._is_bucketed(name) and (self.rebalance_writes if rebalance is None else rebalance):
+            df = df.hint("rebalance")
+        rows = count_written(conform(df, self.schemas[name]), lambda df: self._write(name, df, path, "overwrite"))
         if not rows:
             _remove(self.spark, path)  # written a moment ago, and empty
         return rows
 
 
 def replace_table(df: DataFrame, path: str, rebalance: bool = True) -> int:
-    """Drop the table at ``path`` and recreate it from ``df``; returns its row count."""
-    return write_counted(df, path, "overwrite", rebalance)
+    """Drop the table at ``path`` and recreate it from ``df``; returns its row count.
+
+    With ``rebalance`` the rows pass one more exchange first, so adaptive execution sizes the
+    files by data volume rather than writing one for each shuffle partition.
+    """
+    df = df.hint("rebalance") if rebalance else df
+    return count_written(df, lambda rows: rows.write.mode("overwrite").parquet(path))
