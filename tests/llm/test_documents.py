@@ -86,6 +86,41 @@ def test_near_copies_do_not_make_boilerplate(spark):
     assert got == {k: text.removeprefix("menu\n") for k, text in rows}
 
 
+@pytest.mark.parametrize("copies,edits", [(40, 3), (120, 3), (40, 1)])
+def test_a_page_with_many_edited_copies_keeps_its_text(spark, copies, edits):
+    """Copies differ more from each other than from the page, and are not alike in what they change."""
+    rows = [(k, "\n".join(["menu", *[prose(100 * k + line, 10) for line in range(20)]])) for k in range(1, 302)]
+    page = rows[0][1].split("\n")
+    rng = np.random.default_rng(4)
+    for k in range(copies):
+        own = list(page)
+        for at in rng.choice(np.arange(1, 21), edits, replace=False):
+            own[at] = prose(70_000 + 30 * k + int(at), 10)
+        rows.append((1000 + k, "\n".join(own)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    got = {r.doc_id: r.text for r in site_lines.drop_boilerplate(frame).collect()}
+    assert got == {k: text.removeprefix("menu\n") for k, text in rows}
+
+
+def test_boilerplate_equals_a_plain_count(spark):
+    rng = np.random.default_rng(9)
+    pages = [(f"s{k % 3}", [f"line {int(n)}" for n in rng.zipf(1.3, rng.integers(1, 30)) % 3000]) for k in range(900)]
+    frame = spark.createDataFrame([(s, "\n".join(lines)) for s, lines in pages], "source string, text string")
+    distinct = {(s, "\n".join(lines)): (s, set(lines)) for s, lines in pages}
+
+    def repeated(found):
+        totals, having = Counter(s for s, _ in found), Counter((s, line) for s, own in found for line in own)
+        return {key for key, n in having.items() if n > 4 + 0.03 * totals[key[0]]}
+
+    first = repeated(distinct.values())
+    kept = [(s, own) for s, own in distinct.values()
+            if sum(len(x) for x in own if (s, x) in first) < 0.8 * sum(map(len, own))]
+    wanted = repeated(kept)
+    assert wanted and wanted != first
+    got = site_lines.drop_boilerplate(frame.withColumn("place", F.monotonically_increasing_id())).orderBy("place").collect()
+    assert [r.text for r in got] == ["\n".join(x for x in lines if (s, x) not in wanted) for s, lines in pages]
+
+
 def brute_components(rows: list[tuple], percent: int) -> list[tuple]:
     sets = []
     for _, text in rows:
@@ -221,3 +256,12 @@ def test_character_chances_sum_to_at_most_one(spark):
     levels = language_id.fit_levels(grams).to_dict("records")
     assert [r["length"] for r in levels] == [1, 2, 3, 4]
     assert np.exp(np.frombuffer(levels[0]["gram_logs"], np.float32)).sum() <= 1.001
+
+
+def test_columns_named_like_results_do_no_harm(odd_documents):
+    named = odd_documents.select("*", *[F.lit("own").alias(c) for c in ("copies", "score", "lang_pred", "entropy",
+                                                                       "chosen_id", "component")])
+    kept = near_duplicates.drop_near_duplicates(named)
+    assert kept.columns == named.columns and {r.copies for r in kept.collect()} == {"own"}
+    predicted = language_id.predict(named, []).collect()
+    assert {(r.lang_pred, r.score, r.copies) for r in predicted} == {("und", 0.0, "own")}

@@ -231,12 +231,13 @@ class TextScorer:
 
 
 def predict(documents: DataFrame, models: list[LanguageModel]) -> DataFrame:
-    """``lang_pred``, ``score`` and ``entropy`` for every row's ``text``; other columns stay.
+    """``lang_pred``, ``score`` and ``entropy`` for every row's ``text``; columns of other names stay.
 
     ``score`` from 0 to 1 tells how far the best language leads.  Texts without a letter,
     null ones among them, are ``und`` with score 0 and a null entropy, as is every text if
     there are no models.  Equal entropies go to the language first by name.
     """
+    documents = documents.drop("lang_pred", "score", "entropy")
     schema = documents.drop("text").schema
     for name, kind in (("lang_pred", "string"), ("score", "double"), ("entropy", "double")):
         schema = schema.add(name, kind)

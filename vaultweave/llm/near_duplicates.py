@@ -293,10 +293,11 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("text_key").alias("text_key"), F.count(F.lit(1)).alias("copies")).select(*same_text, "copies")
         .union(groups.where("component is null").select(*same_text, F.lit(1).cast("long")).distinct())
         .select(F.col("component_id").alias("chosen_id"), F.col("text_key").alias("chosen_text"), "copies"), "chosen")
-    rows = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (key == F.col("chosen_text")))
-    single = rows.where("copies = 1").select(*documents.columns)
+    # Packed, because the documents may have columns of any name.
+    packed = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), key.alias("own_text"))
+    rows = packed.join(chosen, F.col("own_id").eqNullSafe(F.col("chosen_id")) & (F.col("own_text") == F.col("chosen_text")))
+    single = rows.where("copies = 1").select("document.*")
     repeated = chosen.where("copies > 1")
     if repeated.isEmpty():
         return single
-    return single.union(rows.where("copies > 1").dropDuplicates(["chosen_id", "chosen_text"])
-                        .select(*documents.columns))
+    return single.union(rows.where("copies > 1").dropDuplicates(["chosen_id", "chosen_text"]).select("document.*"))

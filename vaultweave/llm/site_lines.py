@@ -1,7 +1,9 @@
 """Removal of boilerplate lines by how many pages of their site repeat them.
 
-Near copies of a page would turn its own text into boilerplate, so each group of near
-copies counts as one page.  All steps are DataFrame operations.
+Copies of a page would turn its own text into boilerplate, however much each is edited.  They
+are told by their text: nearly all of it consists of lines that many pages have, while pages
+that share a menu or a notice also have text of their own.  Only those count in the end.  All
+steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -9,105 +11,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave.llm.components import connected_components
 from vaultweave.llm.tables import read_table, stored
 
-# Share of a site's pages above which a line is boilerplate, and the fewest such pages.
+# Share of a site's pages above which a line is boilerplate, and how many more pages it takes,
+# so that a few pages of a small site don't make a rule.
 BOILERPLATE_RATIO = 0.03
-MIN_PAGES = 5
-# Near copies share at least this percentage of their runs of words.
-COPY_PERCENT = 80
-RUN_WORDS = 5
-# Pages that agree in a whole band of minima are compared.
-BANDS = 16
-BAND_ROWS = 4
+MARGIN = 4
+# A page with this share of its text in repeated lines is a copy.
+COPY_SHARE = 0.8
 
 
 def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def _line_key(line: Column) -> Column:
     """A fingerprint of a line without the blanks around it; null for a blank line."""
-    bare = F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+    bare = _bare(line)
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def _runs(text: str) -> Column:
-    """Fingerprints of the distinct runs of ``RUN_WORDS`` words; a shorter text is one run."""
-    words = F.filter(F.split(F.lower(text), "[ \\t-\\r]+"), lambda word: word != "")
-    # The outer array binds the words once, instead of splitting the text for every run.
-    runs = F.transform(F.array(words), lambda own: F.when(F.size(own) > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(own) - (RUN_WORDS - 1), F.lit(1))),
-        lambda at: F.xxhash64(F.slice(own, at, RUN_WORDS)))))
-    return F.array_distinct(runs[0])
-
-
-def _buckets(pages: DataFrame) -> DataFrame:
-    """``page`` and ``bucket`` for every band of minima over a page's runs of words."""
-    # The run closest to a fixed point is a random one, and the same for like pages.
-    points = [(0x9E3779B97F4A7C15 * k) % 2**64 - 2**63 for k in range(1, BANDS * BAND_ROWS + 1)]
-    minima = (pages.select("site_key", "page", F.explode(_runs("text")).alias("run")).groupBy("site_key", "page")
-              .agg(*[F.min(F.col("run").bitwiseXOR(F.lit(point))).alias(f"m{k}") for k, point in enumerate(points)]))
-    bands = [F.xxhash64("site_key", F.lit(band), *[f"m{band * BAND_ROWS + k}" for k in range(BAND_ROWS)])
-             for band in range(BANDS)]
-    return minima.select("page", F.explode(F.array(*bands)).alias("bucket"))
+def _repeated(lines: DataFrame, ratio: float, margin: float) -> DataFrame:
+    """``site_key`` and ``line`` of the lines that more than their share of a site's pages have.
 
+    ``lines`` has a row for each distinct line of a page.
+    """
+    pages = lines.select("site_key", "page").distinct().groupBy("site_key").agg(F.count(F.lit(1)).alias("pages"))
+    return (lines.groupBy("site_key", "line").agg(F.count(F.lit(1)).alias("having")).where(F.col("having") > margin)
+            .join(pages, "site_key").where(F.col("having") > margin + ratio * F.col("pages"))
+            .select("site_key", "line"))
 
-def near_copies(pages: DataFrame) -> DataFrame:
-    """``node``, a page that has near copies within its site, and the ``component`` of them all.
 
-    ``pages`` has ``site_key``, ``text`` and ``page``, a key of both; it may repeat.  In each bucket all pages are
-    compared with the smallest, on their full sets of runs.
-    """
-    buckets = stored(_buckets(pages), "page_buckets")
-    hubs = (buckets.groupBy("bucket").agg(F.min("page").alias("a"), F.count(F.lit(1)).alias("members"))
-            .where("members > 1").select("bucket", "a"))
-    pairs = stored(buckets.join(hubs, "bucket").where("page <> a").select("a", F.col("page").alias("b")).distinct(),
-                   "page_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("page")).distinct()
-    runs = stored(pages.join(wanted, "page", "left_semi").select("page", _runs("text").alias("runs"))
-                  .dropDuplicates(["page"]), "page_runs")
-    both = F.size(F.array_intersect("a_runs", "b_runs"))
-    links = (pairs.join(runs.select(F.col("page").alias("a"), F.col("runs").alias("a_runs")), "a")
-             .join(runs.select(F.col("page").alias("b"), F.col("runs").alias("b_runs")), "b")
-             .where(100 * both >= COPY_PERCENT * (F.size("a_runs") + F.size("b_runs") - both)))
-    return connected_components(links.select("a", "b"))
-
-
-def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text",
-                      ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = BOILERPLATE_RATIO,
+                      margin: float = MARGIN, copy_share: float = COPY_SHARE) -> DataFrame:
     """``site_key`` and ``boilerplate``, the fingerprints of each site's boilerplate lines.
 
-    A line counts once for a page, and a group of near copies within a site counts as one
-    page: only lines shared by otherwise different pages are boilerplate.  A page has few
-    lines, so few lines of a site can pass, however large the site is.
+    A line counts once for a page, and equal pages count as one.  Lines are counted twice: over
+    all pages, and then over those that have text of their own, with less than ``copy_share`` of
+    it in lines found repeated at first.  A page has few lines, so few lines of a site can pass,
+    however large the site is.
     """
     site_key = F.coalesce(F.col(site).cast("string"), F.lit(""))
-    keyed = pages.where(F.col(text).isNotNull()).select(
-        site_key.alias("site_key"), F.xxhash64(site_key, text).alias("page"), F.col(text).alias("text"))
-    lines = F.array_compact(F.array_distinct(F.transform(_lines("text"), _line_key)))
-    grouped = stored(
-        keyed.select("site_key", "page", lines.alias("lines")).dropDuplicates(["page"])
-        .join(near_copies(keyed).withColumnRenamed("node", "page"), "page", "left")
-        .select("site_key", F.coalesce("component", "page").alias("page"), "lines"), "page_lines")
-    totals = grouped.select("site_key", "page").distinct().groupBy("site_key").agg(F.count(F.lit(1)).alias("pages"))
-    counts = (grouped.select("site_key", "page", F.explode("lines").alias("line")).distinct()
-              .groupBy("site_key", "line").agg(F.count(F.lit(1)).alias("having"))
-              .where(F.col("having") >= min_pages))
-    return (counts.join(totals, "site_key").where(F.col("having") > ratio * F.col("pages"))
+    own = F.transform(_lines("text"), lambda line: F.struct(_line_key(line).alias("line"),
+                                                            F.length(_bare(line)).alias("size")))
+    lines = stored(
+        pages.where(F.col(text).isNotNull())
+        .select(site_key.alias("site_key"), F.xxhash64(site_key, text).alias("page"), F.col(text).alias("text"))
+        .select("site_key", "page", F.explode(F.array_distinct(F.filter(own, lambda part: part["line"].isNotNull())))
+                .alias("part")).select("site_key", "page", "part.*").distinct(), "page_lines")
+    first = stored(_repeated(lines, ratio, margin).withColumn("often", F.lit(True)), "repeated_lines")
+    marked = lines.join(first, ["site_key", "line"], "left")
+    copies = (marked.groupBy("site_key", "page")
+              .agg(F.sum(F.when(F.col("often"), F.col("size")).otherwise(0)).alias("often"), F.sum("size").alias("size"))
+              .where(F.col("often") >= copy_share * F.col("size")).select("site_key", "page"))
+    return (_repeated(lines.join(copies, ["site_key", "page"], "left_anti"), ratio, margin)
             .groupBy("site_key").agg(F.collect_set("line").alias("boilerplate")))
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
-                     ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = BOILERPLATE_RATIO,
+                     margin: float = MARGIN, copy_share: float = COPY_SHARE) -> DataFrame:
     """``pages`` with boilerplate lines cut from ``text``; rows and other columns stay.
 
-    A line is cut wherever more than ``ratio`` of its site's pages, and at least
-    ``min_pages``, have it.  Blank lines stay.  A page of boilerplate alone gets an empty
-    text; null stays null.  Rows without a site form one site.
+    A line is cut from every page of a site where it is on more than ``ratio`` of the pages with
+    text of their own, and on ``margin`` pages beyond that.  Blank lines stay.  A page of
+    boilerplate alone gets an empty text; null stays null.  Rows without a site form one site.
+    A site whose pages are all mostly repeated lines keeps them.
     """
-    found = stored(boilerplate_lines(pages, site, text, ratio, min_pages), "boilerplate")
+    found = stored(boilerplate_lines(pages, site, text, ratio, margin, copy_share), "boilerplate")
     whole = pages.select(F.struct("*").alias("page"),
                          F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site_key"))
     marked = whole.join(found, "site_key", "left")
