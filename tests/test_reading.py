@@ -6,6 +6,7 @@ compare them.
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -131,6 +132,50 @@ def test_mart_edge_cases_against_brute_force(spark):
     assert by_name[("ALPHA", "Twin")] == (1, 20.0)
 
 
+def test_traverse_follows_every_path_and_spreads_a_hot_customer(spark):
+    orders = [(b"o%d" % k, float(k), ts(1)) for k in range(400)]
+    # c1 has most orders; c2 lives in two nations, c3 has no name, c4 no nation, o7 no customer.
+    links = [(b"o%d" % k, b"c1" if k > 40 else b"c%d" % (2 + k % 3)) for k in range(400) if k != 7]
+    customers = [(b"c1", ("House",), ts(1), False), (b"c2", ("Old",), ts(1), False), (b"c2", ("New",), ts(2), False),
+                 (b"c4", ("Nowhere",), ts(1), False)]
+    nation_links = [(b"c1", b"n1"), (b"c2", b"n1"), (b"c2", b"n2"), (b"c3", b"n1")]
+    nations = [(b"n1", ("ALPHA",), ts(1), False), (b"n2", ("BETA",), ts(1), False)]
+    vault = _vault(spark, orders, links, customers, nation_links, nations, [(b"n1", b"r1"), (b"n2", b"r1")],
+                   [(b"r1", ("NORTH",), ts(1), False)])
+    expected = []
+    for order, customer in links:
+        for who, nation in nation_links:
+            if who == customer and customer in (b"c1", b"c2"):
+                expected.append((order.decode(), {b"c1": "House", b"c2": "New"}[customer],
+                                 {b"n1": "ALPHA", b"n2": "BETA"}[nation], "NORTH", float(order[1:])))
+    got = [(bytes(r.hk_order).decode(), r.c_name, r.n_name, r.r_name, r.o_totalprice)
+           for r in reading.traverse(vault).collect()]
+    assert sorted(got) == sorted(expected)
+
+    hot = reading.hot_keys(vault["lnk_order_customer"], "hk_customer", 8)
+    assert [(bytes(r.hk_customer), r.shares) for r in hot.collect()] == [(b"c1", 8)]
+    # As if the tables were large: no broadcast and no merging of small partitions.
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    try:
+        joined = reading.spread_join(vault["lnk_order_customer"], vault["sat_customer"], "hk_customer", "hk_order", hot)
+        tasks = joined.where("c_name = 'House'").select(F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    sizes = Counter(row.task for row in tasks)
+    assert sum(sizes.values()) == 359 and max(sizes.values()) < 200
+
+
+def test_the_mart_joins_orders_once(spark):
+    vault = _vault(spark, [(b"o1", 1.0, ts(1))], [(b"o1", b"c1")], [(b"c1", ("A",), ts(1), False)], [(b"c1", b"n1")],
+                   [(b"n1", ("N",), ts(1), False)], [(b"n1", b"r1")], [(b"r1", ("R",), ts(1), False)])
+    plan = mart.orders_by_geo_customer(vault)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("o_totalprice") and len([x for x in plan.splitlines() if "LogicalRDD" in x and "o_totalprice" in x]) == 1
+
+
 HUB = "k binary, load_dts timestamp"
 
 

@@ -98,19 +98,47 @@ def validity_history(sat: DataFrame, key: str, open_end: datetime = OPEN_END) ->
     ).drop("_next")
 
 
+def hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keys with more than an even share of ``rows`` over ``parts`` tasks, and the ``shares`` they fill.
+
+    There are fewer than ``parts`` of them, whatever the number of rows.
+    """
+    total = max(rows.count(), 1)
+    own = F.count(F.lit(1)) * parts
+    return rows.groupBy(key).agg(own.alias("_own")).where(F.col("_own") > total).select(
+        key, F.ceil(F.col("_own") / total).alias("shares"))
+
+
+def spread_join(many: DataFrame, few: DataFrame, key: str, by: str, hot: DataFrame) -> DataFrame:
+    """Inner join on ``key`` whose hot keys are dealt over several tasks.
+
+    Rows of ``many`` with a key in ``hot`` (see :func:`hot_keys`) are dealt by their column
+    ``by``; the matching rows of ``few`` are repeated for each share.
+    """
+    hot = F.broadcast(hot)
+    dealt = many.join(hot, key, "left").withColumn(
+        "_share", F.coalesce(F.pmod(F.xxhash64(by), F.col("shares")), F.lit(0))).drop("shares")
+    repeated = few.join(hot, key, "left").withColumn(
+        "_share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("shares", F.lit(1)) - 1))).drop("shares")
+    return dealt.join(repeated, [key, "_share"]).drop("_share")
+
+
 def traverse(tables: dict[str, DataFrame]) -> DataFrame:
     """Every path from an order over its customer, nation and region, on current versions.
 
     All joins are inner, so a missing link or current version drops the path;
     links never expire, so a customer linked to two nations gives two paths.
     The order side and the customer side are joined on their own keys first,
-    and the geography (nations and regions, a few dozen rows) last.
+    and the geography (nations and regions, a few dozen rows) last.  A customer with
+    more orders than fit one task's share is dealt over several.
     """
+    links = tables["lnk_order_customer"]
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     orders = (
         tables["hub_order"].select("hk_order")
         .join(current(tables["sat_order"], "hk_order").select("hk_order", "o_totalprice"),
               "hk_order")
-        .join(tables["lnk_order_customer"].select("hk_order", "hk_customer"), "hk_order")
+        .join(links.select("hk_order", "hk_customer"), "hk_order")
     )
     customers = (
         current(tables["sat_customer"], "hk_customer").select("hk_customer", "c_name")
@@ -118,7 +146,7 @@ def traverse(tables: dict[str, DataFrame]) -> DataFrame:
     )
     geography = geography_paths(tables)
     return (
-        orders.join(customers, "hk_customer")
+        spread_join(orders, customers, "hk_customer", "hk_order", hot_keys(links, "hk_customer", parts))
         .join(geography, "hk_nation")
         .select("hk_order", "hk_customer", "hk_nation", "hk_region",
                 "o_totalprice", "c_name", "n_name", "r_name")

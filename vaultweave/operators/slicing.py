@@ -13,6 +13,7 @@ broadcast semi join when the distinct keys of one day are small.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,10 +27,7 @@ SLICE_TABLES = (
 
 def _keys(df: DataFrame, *cols: str) -> DataFrame:
     """Distinct non-NULL key values of ``df``; NULL never matches in a slice."""
-    keyed = df.select(*cols)
-    for c in cols:
-        keyed = keyed.where(F.col(c).isNotNull())
-    return keyed.distinct()
+    return df.select(*cols).dropna().distinct()
 
 
 def semi(df: DataFrame, keys: DataFrame, *cols: str) -> DataFrame:
@@ -74,20 +72,27 @@ def slice_region(region: DataFrame, nations: DataFrame) -> DataFrame:
     return semi(region, _keys(nations, "regionkey"), "regionkey")
 
 
-def slice_sources(sources: dict[str, DataFrame], load_date: date | None) -> dict[str, DataFrame]:
-    """All eight slices for one order date (every order when the date is NULL)."""
+def slice_sources(sources: dict[str, DataFrame], load_date: date | None,
+                  keep: Callable[[DataFrame], DataFrame] = lambda keys: keys) -> dict[str, DataFrame]:
+    """All eight slices for one order date (every order when the date is NULL).
+
+    A slice is read by its loader and by the slices that follow from it.  ``keep`` is given
+    each set of distinct keys that leads from one to the next and may hold it in memory;
+    the raw rows themselves are then read again where they are needed, never kept.
+    """
     orders = slice_orders(sources["raw_orders"], load_date)
-    lines = slice_lineitem(sources["raw_lineitem"], orders)
-    customers = slice_customer(sources["raw_customer"], orders)
-    suppliers = slice_supplier(sources["raw_supplier"], lines)
+    lines = slice_lineitem(sources["raw_lineitem"], keep(_keys(orders, "orderkey")))
+    customers = slice_customer(sources["raw_customer"], keep(_keys(orders, "custkey")))
+    pairs = keep(lines.select("partkey", "suppkey").distinct())
+    suppliers = slice_supplier(sources["raw_supplier"], pairs)
     nations = slice_nation(sources["raw_nation"], customers, suppliers)
     return {
         "raw_orders": orders,
         "raw_lineitem": lines,
         "raw_customer": customers,
         "raw_supplier": suppliers,
-        "raw_part": slice_part(sources["raw_part"], lines),
-        "raw_partsupp": slice_partsupp(sources["raw_partsupp"], lines),
+        "raw_part": slice_part(sources["raw_part"], pairs),
+        "raw_partsupp": slice_partsupp(sources["raw_partsupp"], pairs),
         "raw_nation": nations,
         "raw_region": slice_region(sources["raw_region"], nations),
     }

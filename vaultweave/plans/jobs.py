@@ -10,6 +10,7 @@ replaces, streaming) write a real vault into a fresh folder under the session's
 from __future__ import annotations
 
 import threading
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from functools import reduce
 
@@ -582,18 +583,27 @@ def table_replace(spark: SparkSession, source_dir: str) -> DataFrame:
 def dated_load(vault: Vault, src, load_date: date | None, runs=None) -> loads.LoadReport:
     """Slice the extracts for one order date (all orders when None) and load the slices.
 
-    Each slice has several readers (the next slice, its stage, the NULL-key
-    count), so slices are persisted for the run and released afterwards.
+    Only the keys that lead from slice to slice are kept during the load, not their rows.
     """
     runs = runs or loads.discover_runs(src, load_date=load_date)
-    sliced = slicing.slice_sources(src, load_date)
-    for df in sliced.values():
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    with _kept_keys() as keep:
+        return loads.load_runs(vault, slicing.slice_sources(src, load_date, keep), runs)
+
+
+@contextmanager
+def _kept_keys():
+    """A function that holds sets of keys in memory and on disk until the end of the block."""
+    held = []
+
+    def keep(keys: DataFrame) -> DataFrame:
+        held.append(keys.persist(StorageLevel.MEMORY_AND_DISK))
+        return keys
+
     try:
-        return loads.load_runs(vault, sliced, runs)
+        yield keep
     finally:
-        for df in sliced.values():
-            df.unpersist()
+        for keys in held:
+            keys.unpersist()
 
 
 def _dated_load(spark: SparkSession, source_dir: str, load_date: date | None, name: str):
@@ -673,14 +683,9 @@ def backfill_by_date(vault: Vault, src) -> loads.LoadReport:
 
 def dated_load_parts(vault: Vault, src, runs, stage_names) -> loads.LoadReport:
     """Load the given stages from the slices of every order in ``src``."""
-    sliced = slicing.slice_sources(src, None)
-    for df in sliced.values():
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = loads.load_runs(vault, sliced, runs, loads.stage_model(ORDER_VAULT, *stage_names))
-    finally:
-        for df in sliced.values():
-            df.unpersist()
+    with _kept_keys() as keep:
+        report = loads.load_runs(vault, slicing.slice_sources(src, None, keep), runs,
+                                 loads.stage_model(ORDER_VAULT, *stage_names))
     full = loads.LoadReport({t: loads.TableResult(t) for t in ORDER_VAULT.table_names},
                             report.sources, report.runs)
     for name, result in report.tables.items():

@@ -88,31 +88,16 @@ def order_customer_amounts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orders_by_geo_customer(tables: dict[str, DataFrame]) -> DataFrame:
     """The mart over the current versions of the given vault tables."""
-    orders = order_customer_amounts(tables)
-    groups = customer_groups(tables)
     keys = ["r_name", "n_name", "c_name"]
-    single = (
-        orders.where(F.col("customers") == 1)
-        .groupBy("hk_customer")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
-        .join(groups, "hk_customer")
-        .groupBy(*keys)
-        .agg(
-            F.sum("orders").alias("orders"),
-            F.sum(F.col("amount") * F.col("paths")).alias("amount"),
-        )
-    )
-    shared = (
-        orders.where(F.col("customers") > 1)
-        .join(groups, "hk_customer")
-        .groupBy(*keys)
-        .agg(
-            F.countDistinct("hk_order").alias("orders"),
-            F.sum(F.col("amount") * F.col("paths")).alias("amount"),
-        )
-    )
+    # Orders of one customer become one row per customer; shared ones keep their key.
+    shared = F.when(F.col("customers") > 1, F.col("hk_order"))
+    orders = order_customer_amounts(tables).groupBy("hk_customer", shared.alias("shared_order")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
+    counted = F.when(F.col("shared_order").isNull(), F.sum("orders")).otherwise(1)
     return (
-        single.unionByName(shared)
+        orders.join(customer_groups(tables), "hk_customer")
+        .groupBy(*keys, "shared_order")
+        .agg(counted.alias("orders"), F.sum(F.col("amount") * F.col("paths")).alias("amount"))
         .groupBy(*keys)
         .agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
         .select(
