@@ -419,7 +419,9 @@ def _load_table(
     commit: str,
 ) -> TableResult:
     stored = vault.table(table.name, without=commit) if vault.exists(table.name) else None
-    delta = table_delta(table, kept, stored, src_name, small=size <= BROADCAST_ROWS)
+    # Bucketed tables are compared where they lie, so their history needs no cut.
+    small = vault.buckets is None and size <= BROADCAST_ROWS
+    delta = table_delta(table, kept, stored, src_name, small)
     result = TableResult(table.name)
     if not isinstance(table, SatelliteSpec):
         result.rows_inserted = _append(vault, table, delta, size, commit) if write else delta.count()
