@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import threading
 from contextlib import contextmanager
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from vaultweave.operators import deletions, reading, reconciliation, relationships, slicing
 from vaultweave.operators.audit import ingest_validation, integrity_audit, null_key_rows
+from vaultweave.operators.change_log import attribute_changes
 from vaultweave.operators.loaders import hub_delta, keep_one_per_run
 from vaultweave.operators import staging
 from vaultweave.operators.staging import stage
 from vaultweave.plans import loads, mart, upkeep
 from vaultweave.plans.customer_dimension import customer_history
+from vaultweave.plans.order_facts import order_lifecycle, order_lines
 from vaultweave.plans.order_model import ORDER_VAULT
+from vaultweave.plans.stock import monthly_stock
 from vaultweave.plans.supplier_sales import supplier_sales
 from vaultweave.sources import raw
 from vaultweave.sources.store import Vault, listing, replace_table
@@ -491,6 +494,36 @@ def mart_supplier_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def mart_stock_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock and its value per part at the end of each month, replaced in full and read back."""
+    path = work_location(spark, "mart_stock_monthly")
+    replace_table(monthly_stock(full_vault(spark, source_dir)), path)
+    return spark.read.parquet(path)
+
+
+def fact_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's way from opening to fulfilment, replaced in full and read back."""
+    path = work_location(spark, "fact_order_lifecycle")
+    replace_table(order_lifecycle(full_vault(spark, source_dir)), path)
+    return spark.read.parquet(path)
+
+
+def fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order line with its keys, measures and customer period, replaced in full and read back."""
+    path = work_location(spark, "fact_order_lines")
+    lines = order_lines(full_vault(spark, source_dir), _kept(spark, source_dir, "stage_order"),
+                        dim_customer_history(spark, source_dir))
+    replace_table(lines, path)
+    return spark.read.parquet(path)
+
+
+def vault_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every attribute change in the history of all satellites, with old and new value."""
+    vault = full_vault(spark, source_dir)
+    vault.load(s.name for s in ORDER_VAULT.stages)
+    return reduce(DataFrame.unionAll, [attribute_changes(vault[s.name], s) for s in ORDER_VAULT.satellites])
+
+
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's periods of unchanged attributes, balance and nation."""
     return customer_history(full_vault(spark, source_dir), _kept(spark, source_dir, "stage_customer"))
@@ -753,11 +786,15 @@ def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vault_init(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reset a loaded vault to empty typed tables; columns and row counts of the stored tables."""
+    """Reset a loaded vault to empty typed tables; columns and row counts of the stored tables.
+
+    The old rows are deleted from storage as well.
+    """
     vault, _ = loaded_vault(spark, source_dir, "vault_init")
     count = {"rows": lambda _: F.count(F.lit(1))}
     before = {r.table_name: r.rows for r in upkeep.table_totals(vault, **count).collect()}
     upkeep.reset(vault)
+    upkeep.clean_up(vault)
     after = {r.table_name: r.rows for r in upkeep.table_totals(vault, **count).collect()}
     rows = []
     for name in vault.schemas:
@@ -777,6 +814,23 @@ def vault_run_rollback(spark: SparkSession, source_dir: str,
     return counts.join(upkeep.table_totals(vault, rows_left=lambda _: F.count(F.lit(1))), "table_name")
 
 
+def vault_storage_cleanup(spark: SparkSession, source_dir: str, t: datetime = DEFAULT_INCREMENT_FROM,
+                          retention: timedelta = timedelta(0)) -> DataFrame:
+    """Take the runs from ``t`` on back out, then delete the files that this replaced.
+
+    Per table: its rows, the rows in all files left on storage, and the files deleted.
+    """
+    vault, _ = loaded_vault(spark, source_dir, "vault_storage_cleanup")
+    upkeep.roll_back(vault, t)
+    deleted = spark.createDataFrame(list(upkeep.clean_up(vault, retention).items()),
+                                    "table_name string, files_deleted bigint")
+    stored = reduce(DataFrame.unionAll, [
+        vault.stored_rows(name).agg(F.count(F.lit(1)).alias("stored_rows")).select(
+            F.lit(name).alias("table_name"), "stored_rows") for name in vault.schemas])
+    return (upkeep.table_totals(vault, rows=lambda _: F.count(F.lit(1)))
+            .join(stored, "table_name").join(deleted, "table_name"))
+
+
 def vault_file_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a vault month by month, then merge its small files; rows and files per table."""
     src = sources(spark, source_dir)

@@ -309,8 +309,9 @@ def _log(vault: Vault, stage_name: str, commit: str, group: Sequence[RunContext]
     """Record the tables that a stage committed; this completes the commit."""
     rows = [(group[0].run_id, group[-1].run_id, group[0].load_ts, group[-1].load_ts,
              r.table_name, r.rows_inserted, r.rows_refused) for r in results]
-    vault.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        _stage_log(vault, stage_name, commit))
+    path = _stage_log(vault, stage_name, commit)
+    vault.note_written("_load_log", path)
+    vault.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def _commit_name(vault: Vault, source: DataFrame, group: Sequence[RunContext]) -> str:

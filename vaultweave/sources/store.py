@@ -12,14 +12,15 @@ catalog knows buckets only by table, so each read and append registers one for i
 
 Upkeep (a reset, taking runs back, merging small files) writes a table's new content to
 a folder of its own, which counts from the moment its write has finished.  A stop midway
-thus leaves the old content in force.  Replaced files are not read any more but stay
-on storage; nothing here deletes them.
+thus leaves the old content in force.  Replaced files are not read any more; :meth:`Vault.clean_up`
+deletes those that the same :class:`Vault` object wrote and leaves all others to their owner.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,11 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = [status.getPath().toString() for status in fs.listStatus(hadoop_path)]
-    return [p for p in found if p.rsplit("/", 1)[1][0] not in "._"]
+    return [p for p in found if _is_data(p)]
+
+
+def _is_data(path: str) -> bool:
+    return path.rsplit("/", 1)[1][0] not in "._"
 
 
 def _remove(spark: SparkSession, path: str) -> None:
@@ -112,6 +117,9 @@ class Vault:
         self.location, self.buckets = _bucketed_location(spark, location.rstrip("/"), buckets)
         self.schemas = dict(schemas)
         self.rebalance_writes = rebalance_writes
+        # Folders written by this object: those in force, and the others with the time they fell out of use.
+        self._written: dict[str, set[str]] = {}
+        self._unused: dict[str, dict[str, datetime]] = {}
 
     def path(self, name: str) -> str:
         """The folder of the table's content in force."""
@@ -129,7 +137,7 @@ class Vault:
     def data_files(self, name: str) -> list[tuple[str, int]]:
         """Path and length of every data file that makes up the table."""
         return [(path, length) for path, length, _ in listing(self.spark, [self.path(name)])
-                if path.rsplit("/", 1)[1][0] not in "._"]
+                if _is_data(path)]
 
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Put ``rows``, which may read the table, in place of its content, in one step."""
@@ -138,13 +146,46 @@ class Vault:
         folder = f"{self.location}/rewritten/{name}/{number:09d}-{uuid.uuid4().hex}"
         if self._is_bucketed(name):
             rows = rows.repartition(self.buckets, rows.columns[0])
-        self._write(name, rows, f"{folder}/base", "errorifexists")
+        unused = {f"{folder}/base"}
+        try:
+            self._write(name, rows, f"{folder}/base", "errorifexists")
+            unused = self._written[name] - unused
+        finally:
+            self._written[name] -= unused
+            self._unused.setdefault(name, {}).update(dict.fromkeys(unused, datetime.now(timezone.utc)))
+
+    def note_written(self, name: str, path: str) -> None:
+        """Remember a folder of the table's content that this run writes."""
+        self._written.setdefault(name, set()).add(path)
+
+    def clean_up(self, name: str, retention: timedelta = timedelta(0)) -> int:
+        """Delete replaced and unfinished content of the table; returns the number of data files.
+
+        Only folders that this object wrote are deleted, once they have been out of use for
+        ``retention``, so that running readers can finish.
+        """
+        unused, deleted = self._unused.get(name, {}), 0
+        for path, since in list(unused.items()):
+            if datetime.now(timezone.utc) - since >= retention:
+                deleted += sum(_is_data(file) for file, _, _ in listing(self.spark, [path]))
+                _remove(self.spark, path)
+                del unused[path]
+        return deleted
+
+    def stored_rows(self, name: str) -> DataFrame:
+        """The rows of all data files that the table has on storage, in use or not."""
+        folders = [f"{self.location}/{name}", f"{self.location}/rewritten/{name}"]
+        folders = [f for f in folders if path_exists(self.spark, f)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).option("recursiveFileLookup", "true").parquet(*folders)
 
     def _is_bucketed(self, name: str) -> bool:
         return bool(self.buckets) and name in self.schemas
 
     def _write(self, name: str, rows: DataFrame, path: str, mode: str) -> None:
         """Write a part of a table, bucketed if the table is."""
+        self.note_written(name, path)
         if not self._is_bucketed(name):
             rows.write.mode(mode).parquet(path)
             return
