@@ -249,13 +249,43 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify_languages(frame.limit(0), F.col("test")).count() == 0
 
 
-def test_character_chances_sum_to_at_most_one(spark):
-    words = spark.createDataFrame([("aa", w, n + 1) for n, w in enumerate(["abab", "abba", "baa", "cab", "b"])],
-                                  "lang string, word string, n long")
-    grams = language_id.count_grams(words).toPandas()
-    levels = language_id.fit_levels(grams).to_dict("records")
-    assert [r["length"] for r in levels] == [1, 2, 3, 4]
-    assert np.exp(np.frombuffer(levels[0]["gram_logs"], np.float32)).sum() <= 1.001
+def test_character_chances_equal_plain_ones(spark):
+    words = {"abab": 1, "abba": 2, "baa": 3, "cab": 1, "b": 5}
+    frame = spark.createDataFrame([("aa", w, n) for w, n in words.items()], "lang string, word string, n long")
+    counts = Counter()
+    for word, n in words.items():
+        padded = "\x02\x02\x02" + word + "\x03"
+        for k in range(len(word) + 1):
+            counts[padded[k:k + 4]] += n
+    levels = [counts]
+    while len(levels) < 4:
+        levels.append(Counter(gram[1:] for gram in levels[-1]))
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / (len(levels[3]) + 1)
+        own = levels[4 - len(gram)]
+        once, twice = (sum(n == k for n in own.values()) for k in (1, 2))
+        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+        same = [n for other, n in own.items() if other[:-1] == gram[:-1]]
+        return max(own[gram] - discount, 0) / sum(same) + discount * len(same) / sum(same) * chance(gram[1:])
+
+    for own, level in zip(reversed(levels), language_id.fit_levels(language_id.count_grams(frame)), strict=True):
+        found = {r.gram: r.chance for r in level.collect()}
+        assert found == pytest.approx({gram: chance(gram) for gram in own})
+
+
+def test_one_more_document_makes_no_jump_in_the_cutoffs(spark):
+    rates = [f"cast(id % 7 as double) / 10 as {rate}" for rate in quality_rules.RATES]
+
+    def cutoff(n: int) -> float:
+        own = spark.range(n).selectExpr("'en' lang", "'small' source", *rates)
+        other = spark.range(1000).selectExpr("'en' lang", "'large' source", *[r.replace("% 7", "% 3") for r in rates])
+        found = quality_rules.learn_cutoffs(own.unionByName(other)).where("source_key = 'small'").first()
+        return found.max_symbol_rate
+
+    few, more, many = cutoff(199), cutoff(200), cutoff(5000)
+    assert abs(few - more) < 0.02 and few < many
 
 
 def test_columns_named_like_results_do_no_harm(odd_documents):

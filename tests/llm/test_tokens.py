@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from vaultweave.llm import packing, token_files
 from vaultweave.llm.token_ids import DocumentEncoder
@@ -18,7 +18,6 @@ from vaultweave.sources.workspace import work_location
 
 def encoded(path: str, texts: list) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids + [1] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -32,6 +31,22 @@ def test_ids_are_those_of_whole_texts(name, request, odd_rows):
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == encoded(path, texts)
 
 
+@pytest.mark.parametrize("kind", ["bytes in a sequence", "metaspace", "cased words"])
+def test_ids_with_other_kinds_of_tokenizers(kind):
+    """Tiny vocabularies made up for the test."""
+    letters = {c: k for k, c in enumerate("?abcABC.,\u0120\u2581")}
+    model = models.BPE(vocab=letters | {"ab": 20, "\u0120a": 21, "\u2581a": 22, "AB": 23},
+                       merges=[("a", "b"), ("\u0120", "a"), ("\u2581", "a"), ("A", "B")], unk_token="?")
+    tokenizer = Tokenizer(model)
+    tokenizer.pre_tokenizer = {
+        "bytes in a sequence": pre_tokenizers.Sequence([pre_tokenizers.ByteLevel(add_prefix_space=True)]),
+        "metaspace": pre_tokenizers.Metaspace(), "cased words": pre_tokenizers.Whitespace()}[kind]
+    texts = ["ab AB, cab.", " a  b", "", None, "ABab\nc a"]
+    ids, at = DocumentEncoder(tokenizer.to_str()).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [
+        tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
+
+
 def test_pieces_rebuild_every_document(odd_documents, odd_rows, byte_tokenizer):
     pieces = packing.pack_documents(odd_documents.repartition(2), byte_tokenizer, capacity=64).collect()
     places, documents = defaultdict(list), defaultdict(list)

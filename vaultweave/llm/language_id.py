@@ -22,9 +22,6 @@ from vaultweave.llm.tables import read_table, stored, text_slices
 from vaultweave.llm.word_arrays import mix
 
 ORDER = 4
-# Longest n-grams kept for each language, the most frequent first: this bounds the models
-# sent to every task.  Shorter ones are derived from them.
-MODEL_GRAMS = 100_000
 UNKNOWN = "und"
 # How sharply a lead in cross-entropy turns into a score.
 SHARPNESS = 12.0
@@ -88,44 +85,67 @@ def count_grams(words: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
-def fit_levels(grams: pd.DataFrame) -> pd.DataFrame:
-    """Interpolated Kneser-Ney probabilities of one language from its longest n-grams.
+def fit_levels(grams: DataFrame) -> list[DataFrame]:
+    """Interpolated Kneser-Ney probabilities for each length from 1, from all longest n-grams.
 
-    Returns a row for each length: hashes of n-grams and their log-probabilities, hashes
-    of contexts and the log-weights with which they pass on to the next shorter length.
+    Each has ``lang``, ``gram`` and its ``chance``, and the ``context`` before the last character
+    with the ``weight`` by which it passes on to the next shorter length.
     """
-    levels = [grams.groupby("gram")["n"].sum()]
-    while len(levels) < ORDER:
+    counts = [grams]
+    while len(counts) < ORDER:
         # A shorter n-gram counts the different characters found before it.
-        longer = levels[-1].index.to_series()
-        levels.append(longer.groupby(longer.str[1:].to_numpy()).size())
-    rows, shorter = [], None
-    for length, counts in enumerate(reversed(levels), 1):
-        once, twice = int((counts == 1).sum()), int((counts == 2).sum())
-        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-        gram = counts.index.to_series().astype(str)
-        context = gram.str[:-1].to_numpy()
-        by_context = counts.groupby(context)
-        total, kinds = by_context.transform("sum").to_numpy(), by_context.transform("size").to_numpy()
-        before = np.full(len(counts), 1 / (len(counts) + 1)) if shorter is None else (
-            shorter.loc[gram.str[1:].to_numpy()].to_numpy())
-        chance = (counts.to_numpy() - discount).clip(0) / total + discount * kinds / total * before
-        weights = discount * by_context.size() / by_context.sum()
-        shorter = pd.Series(chance, counts.index)
-        row = {"length": length}
-        for name, keys, values, width in (("gram", gram, chance, length),
-                                          ("context", weights.index, weights.to_numpy(), length - 1)):
-            codes = np.array(list(keys), f"<U{max(1, width)}").view(np.uint32).reshape(len(keys), -1)[:, :width]
-            hashes = _hash(codes)
-            order = np.argsort(hashes)
-            row[f"{name}_hashes"] = hashes[order].tobytes()
-            row[f"{name}_logs"] = np.log(values[order]).astype(np.float32).tobytes()
-        rows.append(row)
-    return pd.DataFrame(rows).assign(lang=grams["lang"].iloc[0])
-
-
-_LEVELS = ("length long, gram_hashes binary, gram_logs binary, context_hashes binary, "
-           "context_logs binary, lang string")
+        counts.append(counts[-1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram"))
+                      .agg(F.count(F.lit(1)).alias("n")))
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.when(once > 0, F.least(F.lit(0.95), F.greatest(F.lit(0.05), once / (once + 2 * twice))))
+    same = Window.partitionBy("lang", "context")
+    levels: list[DataFrame] = []
+    for length, own in enumerate(reversed(counts), 1):
+        # One row a language.
+        discounts = own.groupBy("lang").agg(F.coalesce(discount, F.lit(0.5)).alias("discount"))
+        rows = (own.join(F.broadcast(discounts), "lang")
+                .withColumn("context", F.expr(f"substring(gram, 1, {length - 1})"))
+                .withColumn("total", F.sum("n").over(same))
+                .withColumn("kinds", F.count(F.lit(1)).over(same)))
+        if levels:
+            shorter = levels[-1].select("lang", F.col("gram").alias("rest"), F.col("chance").alias("before"))
+            rows = rows.withColumn("rest", F.expr("substring(gram, 2)")).join(shorter, ["lang", "rest"])
+        else:
+            rows = rows.withColumn("before", 1 / (F.col("kinds") + 1))
+        weight = F.col("discount") * F.col("kinds") / F.col("total")
+        chance = F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total") + weight * F.col("before")
+        levels.append(stored(rows.select("lang", "gram", "context", chance.alias("chance"), weight.alias("weight")),
+                             f"language_level_{length}"))
+    return levels
+
+
+def _sorted_arrays(entries: DataFrame, width: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each language the sorted hashes of its keys of ``width`` characters, and the logs of their values.
+
+    ``entries`` has a language, a key and a value.  Tasks hash and pack what they have, so no
+    task needs a whole language.
+    """
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for lang, own in rows.groupby("lang"):
+                codes = np.zeros((len(own), 0), np.uint32)
+                if width:
+                    text = "".join(own["key"]).encode("utf-32-le", "replace")
+                    codes = np.frombuffer(text, np.uint32).reshape(-1, width)
+                yield pd.DataFrame({"lang": [lang], "hashes": [_hash(codes).tobytes()],
+                                    "logs": [np.log(own["value"]).to_numpy(np.float32).tobytes()]})
+
+    parts: dict[str, list] = {}
+    for row in entries.toDF("lang", "key", "value").mapInPandas(
+            pack, "lang string, hashes binary, logs binary").collect():
+        parts.setdefault(row.lang, []).append((row.hashes, row.logs))
+    arrays = {}
+    for lang, own in parts.items():
+        hashes, logs = (b"".join(column) for column in zip(*own, strict=True))
+        hashes = np.frombuffer(hashes, np.uint64)
+        order = np.argsort(hashes)
+        arrays[lang] = hashes[order], np.frombuffer(logs, np.float32)[order]
+    return arrays
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,19 +179,18 @@ class LanguageModel:
 def learn_models(labelled: DataFrame) -> list[LanguageModel]:
     """A model for each language of ``labelled`` (``lang`` and ``text``), by name.
 
-    All texts count; rows with a null are left out.
+    All texts and all their n-grams count; rows with a null are left out.  The models hold 12
+    bytes for each different n-gram of up to ``ORDER`` letters, so they grow with the variety of
+    the words and not with the number of texts.
     """
-    grams = count_grams(count_words(labelled))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    levels = (grams.withColumn("rank", rank).where(F.col("rank") <= MODEL_GRAMS).drop("rank")
-              .groupBy("lang").applyInPandas(fit_levels, _LEVELS))
     models: dict[str, LanguageModel] = {}
-    # At most ORDER rows a language, each of bounded size.
-    for row in sorted(levels.collect(), key=lambda r: (r.lang, r.length)):
-        models.setdefault(row.lang, LanguageModel(row.lang, [])).levels.append((
-            np.frombuffer(row.gram_hashes, np.uint64), np.frombuffer(row.gram_logs, np.float32),
-            np.frombuffer(row.context_hashes, np.uint64), np.frombuffer(row.context_logs, np.float32)))
-    return list(models.values())
+    grams = stored(count_grams(count_words(labelled)), "language_grams")
+    for length, level in enumerate(fit_levels(grams), 1):
+        contexts = level.groupBy("lang", "context").agg(F.max("weight"))
+        weights = _sorted_arrays(contexts, length - 1)
+        for lang, own in _sorted_arrays(level.select("lang", "gram", "chance"), length).items():
+            models.setdefault(lang, LanguageModel(lang, [])).levels.append((*own, *weights[lang]))
+    return [models[lang] for lang in sorted(models)]
 
 
 class _Words(dict):

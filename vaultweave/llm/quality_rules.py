@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs adapt to each language and source.
 
 Every document gets a few text statistics.  Quantile sketches of their rates are kept
-per language and source and merged upwards, so a small or unnamed group borrows the
-sketch of its language or of the whole corpus.  A document is rejected where a rate lies
+per language and source and merged upwards.  A group's quartiles are blended with those of its
+language, and these with the whole corpus', the more so the smaller the group.  A document is rejected where a rate lies
 far beyond the upper quartile of its group, measured in interquartile ranges.
 """
 
@@ -24,8 +24,8 @@ RATES = {"symbol_rate": 0.01, "dup_line_rate": 0.15, "repeat_rate": 0.075,
          "capital_rate": 0.04, "mark_rate": 0.02, "word_length": 1.0}
 # Interquartile ranges above the upper quartile at which a document is rejected.
 FENCE = 4.0
-# Groups with fewer documents use the sketch of the next larger group.
-MIN_GROUP = 200
+# The next larger group counts like this many documents of the group itself.
+BORROWED = 25
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -138,10 +138,11 @@ def _rates(measured: DataFrame) -> DataFrame:
             .withColumn("word_length", share("word_chars", "n_words")))
 
 
-def learn_cutoffs(rated: DataFrame, min_group: int = MIN_GROUP, fence: float = FENCE) -> DataFrame:
+def learn_cutoffs(rated: DataFrame, borrowed: int = BORROWED, fence: float = FENCE) -> DataFrame:
     """Cutoffs of every rate for each language and source, from merged quantile sketches.
 
-    Null languages and sources form groups of their own.  Returns ``lang_key``,
+    Null languages and sources form groups of their own.  The quartiles of the next larger group
+    weigh as much as ``borrowed`` documents, so one document more never makes a cutoff jump.  Returns ``lang_key``,
     ``source_key`` and one ``max_<rate>`` per rate.
     """
     by_source = stored(
@@ -153,24 +154,26 @@ def learn_cutoffs(rated: DataFrame, min_group: int = MIN_GROUP, fence: float = F
     by_lang = by_source.groupBy("lang_key").agg(*merged)
     overall = by_source.agg(*merged)
 
-    def cutoffs(sketches: DataFrame, prefix: str) -> DataFrame:
-        def quantile(rate: str, rank: float):
-            return F.kll_sketch_get_quantile_double(rate, F.lit(rank))
-
+    def quartiles(sketches: DataFrame, prefix: str) -> DataFrame:
         return sketches.select(
             *[c for c in ("lang_key", "source_key") if c in sketches.columns], F.col("n").alias(f"{prefix}_n"),
-            *[(quantile(rate, 0.75) + fence * F.greatest(quantile(rate, 0.75) - quantile(rate, 0.25),
-                                                         F.lit(least))).alias(f"{prefix}_{rate}")
-              for rate, least in RATES.items()])
+            *[F.kll_sketch_get_quantile_double(rate, F.lit(rank)).alias(f"{prefix}_{rate}_{rank}")
+              for rate in RATES for rank in (0.25, 0.75)])
 
     # One row, or none without documents; as literals it needs no join.
-    whole = cutoffs(overall.where("n > 0"), "all").first()
-    fallback = {rate: whole[f"all_{rate}"] if whole else None for rate in RATES}
-    joined = cutoffs(by_source, "own").join(cutoffs(by_lang, "lang"), "lang_key")
+    whole = quartiles(overall.where("n > 0"), "all").first()
+
+    def blended(rate: str, rank: float) -> Column:
+        value = F.lit(whole[f"all_{rate}_{rank}"] if whole else None).cast("double")
+        for prefix in ("lang", "own"):
+            n = F.col(f"{prefix}_n")
+            value = (n * F.col(f"`{prefix}_{rate}_{rank}`") + borrowed * value) / (n + borrowed)
+        return value
+
+    joined = quartiles(by_source, "own").join(quartiles(by_lang, "lang"), "lang_key")
     return joined.select("lang_key", "source_key", *[
-        F.when(F.col("own_n") >= min_group, F.col(f"own_{rate}"))
-        .when(F.col("lang_n") >= min_group, F.col(f"lang_{rate}"))
-        .otherwise(F.lit(fallback[rate]).cast("double")).alias(f"max_{rate}") for rate in RATES])
+        (blended(rate, 0.75) + fence * F.greatest(blended(rate, 0.75) - blended(rate, 0.25), F.lit(least)))
+        .alias(f"max_{rate}") for rate, least in RATES.items()])
 
 
 def _base_failed(min_words: int, max_repeat_percent: int) -> Column:
@@ -189,7 +192,7 @@ def _verdict(rated: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def judge(documents: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
-          min_group: int = MIN_GROUP, fence: float = FENCE) -> DataFrame:
+          borrowed: int = BORROWED, fence: float = FENCE) -> DataFrame:
     """Statistics and verdict for every document.
 
     ``base_failed`` marks documents with fewer than ``min_words`` words or more than
@@ -200,19 +203,19 @@ def judge(documents: DataFrame, min_words: int = 20, max_repeat_percent: int = 3
     """
     measured = stored(measure(documents), "quality_statistics")
     rated = _rates(measured).withColumn("base_failed", _base_failed(min_words, max_repeat_percent))
-    cutoffs = stored(learn_cutoffs(rated.where(~F.col("base_failed")), min_group, fence), "quality_cutoffs")
+    cutoffs = stored(learn_cutoffs(rated.where(~F.col("base_failed")), borrowed, fence), "quality_cutoffs")
     return _verdict(rated, cutoffs).select("doc_id", *_COUNTS, *RATES, "base_failed", "reasons", "kept")
 
 
 def keep_good(documents: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
-              min_group: int = MIN_GROUP, fence: float = FENCE) -> DataFrame:
+              borrowed: int = BORROWED, fence: float = FENCE) -> DataFrame:
     """The documents that :func:`judge` keeps, with all their columns.
 
     Texts are measured again rather than joined, so they are never shuffled.
     """
     failed = _base_failed(min_words, max_repeat_percent)
     sample = _rates(measure(documents)).where(~failed)
-    cutoffs = stored(learn_cutoffs(sample, min_group, fence), "quality_cutoffs")
+    cutoffs = stored(learn_cutoffs(sample, borrowed, fence), "quality_cutoffs")
     rows = measure(documents, keep_row=True)
     return _verdict(_rates(rows).withColumn("base_failed", failed), cutoffs).where("kept").select("row.*")
 

@@ -3,8 +3,10 @@
 A tokenizer that splits text into words before it merges characters gives a word
 the same ids wherever it stands.  :class:`DocumentEncoder` uses this: it splits a
 text at its spaces, looks the words up, and hands only new words to the
-``tokenizers`` library.  Texts whose blanks are not plain single spaces go to the
-library whole, so the ids are always those of the whole text.
+``tokenizers`` library.  Texts whose blanks are not plain single spaces, or that hold an
+added token such as ``<|endoftext|>``, go to the library whole, and so does every text if the
+tokenizer is of another kind than the two known here.  The ids are thus always those that the
+library gives for the whole text.
 """
 
 from __future__ import annotations
@@ -23,6 +25,20 @@ from tokenizers import Tokenizer
 # A blank between two blanks, or last after a blank: the library may join such
 # blanks into one token, so the text can't be cut there.
 _JOINED_BLANKS = re.compile(r"\s (?:\s|\Z)")
+# Byte-level tokenizers that keep the space before a word.
+_SPACED_WORDS = {
+    "normalizer": None,
+    "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True},
+}
+# Tokenizers that lower the case, drop all blanks and split into letters, single digits and signs.
+_LOWER_WORDS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
 # Words kept before the lookup table starts afresh; bounds a worker's memory.
 _KNOWN_WORDS = 1_200_000
 _KNOWN_CHARACTERS = 40_000_000
@@ -52,18 +68,21 @@ class _Slots(dict):
 class DocumentEncoder:
     """Encodes documents with a ``tokenizers`` file and ends each with ``end_id``.
 
-    ``definition`` is the content of the tokenizer's JSON file.  Strings of
-    special tokens inside a text are ordinary text.
+    ``definition`` is the content of the tokenizer's JSON file.  An added token that stands
+    in a text gets its own id, as the library does by default.
     """
 
     def __init__(self, definition: str, end_id: int = 1) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._end_id = end_id
         settings = json.loads(definition)
-        # Byte-level vocabularies keep the space before a word; others drop all blanks.
-        self._spaced = (settings.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
-        self._lower = not self._spaced
+        splitting = {part: settings.get(part) for part in _SPACED_WORDS}
+        added = settings.get("added_tokens") or []
+        self._added = [token["content"] for token in added]
+        self._spaced, self._lower = splitting == _SPACED_WORDS, splitting == _LOWER_WORDS
+        self._by_word = ((self._spaced or self._lower) and settings["model"].get("type") == "BPE"
+                         and not settings["model"].get("dropout") and not settings.get("truncation")
+                         and not settings.get("padding") and not any(token["normalized"] for token in added))
         self._forget()
 
     def _forget(self) -> None:
@@ -106,7 +125,7 @@ class DocumentEncoder:
         self._characters += sum(map(len, words))
         plain = [w for w in words if w not in closed]
         ids = dict(zip(plain, self._encode_words(plain), strict=True))
-        marks = dict(zip(",.", self._encode([",", "."]), strict=True))
+        marks = dict(zip(",.", self._encode([",", "."]), strict=True)) if closed else {}
         for word in closed:
             own = ids.get(word[:-1])
             if own is None:
@@ -119,6 +138,10 @@ class DocumentEncoder:
         self._sizes.extend(sizes)
         self._flat.extend(chain.from_iterable(owns))
 
+    def _needs_whole(self, text: str) -> bool:
+        return (not self._by_word or any(token in text for token in self._added)
+                or (self._spaced and _JOINED_BLANKS.search(text) is not None))
+
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text starts (one more entry than texts).
 
@@ -130,12 +153,13 @@ class DocumentEncoder:
         extra: dict[int, list[int]] = {}
         look_up = self._slots.__getitem__
         for row, text in enumerate(texts):
-            words = (text or "").split(" ")
-            if self._spaced:
-                if text and _JOINED_BLANKS.search(text):
-                    extra[row] = self._encode([text])[0]
-                    words = []
-                elif words[0]:
+            if text and self._needs_whole(text):
+                extra[row] = self._encode([text])[0]
+                words = []
+            else:
+                words = text.split(" ") if text else []
+            if self._spaced and words:
+                if words[0]:
                     words[0] = "\0 " + words[0]  # no space before the first word
                 else:
                     words = words[1:]
