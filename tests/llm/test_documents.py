@@ -268,11 +268,15 @@ def test_character_chances_equal_plain_ones(spark):
         once, twice = (sum(n == k for n in own.values()) for k in (1, 2))
         discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
         same = [n for other, n in own.items() if other[:-1] == gram[:-1]]
+        if not same:
+            return chance(gram[1:])
         return max(own[gram] - discount, 0) / sum(same) + discount * len(same) / sum(same) * chance(gram[1:])
 
-    for own, level in zip(reversed(levels), language_id.fit_levels(language_id.count_grams(frame)), strict=True):
-        found = {r.gram: r.chance for r in level.collect()}
-        assert found == pytest.approx({gram: chance(gram) for gram in own})
+    model, = language_id.fit_models(frame)
+    # Seen ones, and others with a known and an unknown context.
+    grams = [*counts, "abac", "\x02\x02\x02\x03", "ccca"]
+    codes = np.array([[ord(c) for c in gram] for gram in grams], np.uint32)
+    assert model.chances(codes) == pytest.approx([chance(gram) for gram in grams])
 
 
 def test_one_more_document_makes_no_jump_in_the_cutoffs(spark):

@@ -1,7 +1,7 @@
 """Language identification by interpolated Kneser-Ney character models.
 
 Each language's model is learned from its words, weighted by how often they occur, and
-kept as sorted arrays of n-gram hashes with log-probabilities beside them.  A text gets
+kept as sorted arrays of n-gram hashes with their counts beside them.  A text gets
 the language with the lowest cross-entropy per character.  Texts that even their best
 model finds unlikely, compared with the texts it was learned from, are marked as unsure.
 """
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.llm.tables import read_table, stored, text_slices
@@ -29,6 +29,8 @@ SHARPNESS = 12.0
 UNSURE_SHARE = 0.002
 _START, _END = "\x02", "\x03"
 _KNOWN_WORDS = 1_000_000
+# Chance of a character that a language never had, before any discount.
+_STRANGE = 1e-4
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,112 +87,112 @@ def count_grams(words: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
-def fit_levels(grams: DataFrame) -> list[DataFrame]:
-    """Interpolated Kneser-Ney probabilities for each length from 1, from all longest n-grams.
+def count_levels(grams: DataFrame) -> DataFrame:
+    """``lang``, ``length``, ``gram`` and its number ``n`` for each length from 1 to ``ORDER``.
 
-    Each has ``lang``, ``gram`` and its ``chance``, and the ``context`` before the last character
-    with the ``weight`` by which it passes on to the next shorter length.
+    A shorter n-gram counts the different characters found before it (Kneser and Ney).
     """
-    counts = [grams]
-    while len(counts) < ORDER:
-        # A shorter n-gram counts the different characters found before it.
-        counts.append(counts[-1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram"))
-                      .agg(F.count(F.lit(1)).alias("n")))
-    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    discount = F.when(once > 0, F.least(F.lit(0.95), F.greatest(F.lit(0.05), once / (once + 2 * twice))))
-    same = Window.partitionBy("lang", "context")
-    levels: list[DataFrame] = []
-    for length, own in enumerate(reversed(counts), 1):
-        # One row a language.
-        discounts = own.groupBy("lang").agg(F.coalesce(discount, F.lit(0.5)).alias("discount"))
-        rows = (own.join(F.broadcast(discounts), "lang")
-                .withColumn("context", F.expr(f"substring(gram, 1, {length - 1})"))
-                .withColumn("total", F.sum("n").over(same))
-                .withColumn("kinds", F.count(F.lit(1)).over(same)))
-        if levels:
-            shorter = levels[-1].select("lang", F.col("gram").alias("rest"), F.col("chance").alias("before"))
-            rows = rows.withColumn("rest", F.expr("substring(gram, 2)")).join(shorter, ["lang", "rest"])
-        else:
-            rows = rows.withColumn("before", 1 / (F.col("kinds") + 1))
-        weight = F.col("discount") * F.col("kinds") / F.col("total")
-        chance = F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total") + weight * F.col("before")
-        levels.append(stored(rows.select("lang", "gram", "context", chance.alias("chance"), weight.alias("weight")),
-                             f"language_level_{length}"))
-    return levels
-
-
-def _sorted_arrays(entries: DataFrame, width: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """For each language the sorted hashes of its keys of ``width`` characters, and the logs of their values.
-
-    ``entries`` has a language, a key and a value.  Tasks hash and pack what they have, so no
-    task needs a whole language.
+    shorter = (grams.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(ORDER - 1))))
+               .withColumn("before", F.expr(f"substring(gram, {ORDER} - length, 1)"))
+               .groupBy("lang", "length", F.expr(f"substring(gram, {ORDER + 1} - length)").alias("gram"))
+               .agg(F.count_distinct("before").alias("n")))
+    return shorter.unionByName(grams.select("lang", F.lit(ORDER).alias("length"), "gram", "n"))
+
+
+def _sorted_arrays(entries: DataFrame) -> dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]:
+    """For each language and length the sorted hashes of its keys, with one row of values for each.
+
+    ``entries`` has ``lang``, ``length``, a key (all of one length have equally many characters)
+    and numbers.  Tasks hash and pack what they have, so no task needs a whole language.
     """
+    key, *numbers = entries.columns[2:]
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for lang, own in rows.groupby("lang"):
-                codes = np.zeros((len(own), 0), np.uint32)
-                if width:
-                    text = "".join(own["key"]).encode("utf-32-le", "replace")
-                    codes = np.frombuffer(text, np.uint32).reshape(-1, width)
-                yield pd.DataFrame({"lang": [lang], "hashes": [_hash(codes).tobytes()],
-                                    "logs": [np.log(own["value"]).to_numpy(np.float32).tobytes()]})
-
-    parts: dict[str, list] = {}
-    for row in entries.toDF("lang", "key", "value").mapInPandas(
-            pack, "lang string, hashes binary, logs binary").collect():
-        parts.setdefault(row.lang, []).append((row.hashes, row.logs))
+            for (lang, length), own in rows.groupby(["lang", "length"]):
+                codes = np.frombuffer("".join(own[key]).encode("utf-32-le", "replace"), np.uint32)
+                codes = codes.reshape(len(own), len(codes) // len(own))
+                yield pd.DataFrame({"lang": [lang], "length": [length], "hashes": [_hash(codes).tobytes()],
+                                    "values": [own[numbers].to_numpy(np.float32).tobytes()]})
+
+    parts: dict[tuple[str, int], list] = {}
+    for row in entries.mapInPandas(pack, "lang string, length int, hashes binary, values binary").collect():
+        parts.setdefault((row["lang"], row["length"]), []).append((row["hashes"], row["values"]))
     arrays = {}
-    for lang, own in parts.items():
-        hashes, logs = (b"".join(column) for column in zip(*own, strict=True))
+    for which, own in parts.items():
+        hashes, values = (b"".join(column) for column in zip(*own, strict=True))
         hashes = np.frombuffer(hashes, np.uint64)
         order = np.argsort(hashes)
-        arrays[lang] = hashes[order], np.frombuffer(logs, np.float32)[order]
+        arrays[which] = hashes[order], np.frombuffer(values, np.float32).reshape(len(hashes), -1)[order]
     return arrays
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The values of each wanted hash; zeros for those that the table lacks."""
+    keys, values = table
     place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return place, keys[place] == wanted
+    return np.where((keys[place] == wanted)[:, None], values[place], np.float32(0))
+
+
+@dataclass
+class Level:
+    """The n-grams of one length: their counts, and the total and the variety after each context."""
+
+    discount: float
+    grams: tuple[np.ndarray, np.ndarray]
+    contexts: tuple[np.ndarray, np.ndarray]
 
 
 @dataclass
 class LanguageModel:
-    """One language: for each length from 1, sorted hashes and logs of n-grams and contexts."""
+    """One language, with a level for each length from 1."""
 
     lang: str
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-
-    def logs(self, codes: np.ndarray) -> np.ndarray:
-        """Log-probability of the last character of each row, given those before it."""
-        result = np.zeros(len(codes), np.float32)
-        open_rows = np.arange(len(codes))
-        for length in range(ORDER, 0, -1):
-            grams, gram_logs, contexts, context_logs = self.levels[length - 1]
-            own = codes[open_rows, ORDER - length:]
-            place, known = _find(grams, _hash(own))
-            result[open_rows[known]] += gram_logs[place[known]]
-            open_rows, own = open_rows[~known], own[~known]
-            place, known = _find(contexts, _hash(own[:, :-1]))
-            result[open_rows[known]] += context_logs[place[known]]
-        result[open_rows] += np.float32(np.log(1e-4))  # a character that the language never had
-        return result
+    levels: list[Level]
+
+    def chances(self, codes: np.ndarray) -> np.ndarray:
+        """Probability of the last character of each row, given those before it.
+
+        Each length takes a discount from its own counts and gives it to the next shorter one.
+        """
+        characters = self.levels[0].grams
+        known = _look_up(characters, _hash(codes[:, -1:]))[:, 0] > 0
+        chance = np.where(known, 1 / (len(characters[0]) + 1), _STRANGE)
+        for length, level in enumerate(self.levels, 1):
+            own = codes[:, ORDER - length:]
+            count = _look_up(level.grams, _hash(own))[:, 0].astype(np.float64)
+            total, kinds = _look_up(level.contexts, _hash(own[:, :-1])).astype(np.float64).T
+            longer = np.maximum(count - level.discount, 0) + level.discount * kinds * chance
+            chance = np.where(total > 0, longer / np.maximum(total, 1), chance)
+        return chance
+
+
+def fit_models(words: DataFrame) -> list[LanguageModel]:
+    """A model for each language, by name, from ``lang``, ``word`` and its number ``n``."""
+    counts = stored(count_levels(stored(count_grams(words), "language_grams")), "language_counts")
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.when(once > 0, F.least(F.lit(0.95), F.greatest(F.lit(0.05), once / (once + 2 * twice))))
+    # One row for each language and length.
+    discounts = counts.groupBy("lang", "length").agg(F.coalesce(discount, F.lit(0.5)).alias("discount")).collect()
+    grams = _sorted_arrays(counts.select("lang", "length", "gram", "n"))
+    contexts = _sorted_arrays(counts.groupBy("lang", "length", F.expr("substring(gram, 1, length - 1)").alias("key"))
+                              .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")))
+    models: dict[str, LanguageModel] = {}
+    for row in sorted(discounts, key=lambda r: (r["lang"], r["length"])):
+        which = row["lang"], row["length"]
+        models.setdefault(row["lang"], LanguageModel(row["lang"], [])).levels.append(
+            Level(row["discount"], grams[which], contexts[which]))
+    return list(models.values())
 
 
 def learn_models(labelled: DataFrame) -> list[LanguageModel]:
     """A model for each language of ``labelled`` (``lang`` and ``text``), by name.
 
     All texts and all their n-grams count; rows with a null are left out.  The models hold 12
-    bytes for each different n-gram of up to ``ORDER`` letters, so they grow with the variety of
-    the words and not with the number of texts.
+    bytes for each different n-gram of up to ``ORDER`` letters and 16 for each different context,
+    so they grow with the variety of the words and not with the number of texts.
     """
-    models: dict[str, LanguageModel] = {}
-    grams = stored(count_grams(count_words(labelled)), "language_grams")
-    for length, level in enumerate(fit_levels(grams), 1):
-        contexts = level.groupBy("lang", "context").agg(F.max("weight"))
-        weights = _sorted_arrays(contexts, length - 1)
-        for lang, own in _sorted_arrays(level.select("lang", "gram", "chance"), length).items():
-            models.setdefault(lang, LanguageModel(lang, [])).levels.append((*own, *weights[lang]))
-    return [models[lang] for lang in sorted(models)]
+    return fit_models(count_words(labelled))
 
 
 class _Words(dict):
@@ -233,7 +235,7 @@ class TextScorer:
         _, example, which = np.unique(_hash(windows), return_index=True, return_inverse=True)
         scores = np.zeros((len(words), len(self.models) + 1), np.float32)
         for k, model in enumerate(self.models):
-            scores[:, k] = np.bincount(row, model.logs(windows[example])[which], len(words))
+            scores[:, k] = np.bincount(row, np.log(model.chances(windows[example]))[which], len(words))
         scores[:, -1] = sizes
         self.scores = np.concatenate((self.scores, scores))
 
