@@ -301,7 +301,8 @@ def identify_languages(documents: DataFrame, held_out: Column) -> DataFrame:
     scored = stored(predict(marked, models), "language_scores")
     limits = (scored.where("not held_out and label = lang_pred").groupBy("lang_pred")
               .agg(F.percentile_approx("entropy", 1 - UNSURE_SHARE, 10_000).alias("limit")))
-    return scored.join(limits, "lang_pred", "left").select(
+    # One limit for each model, so they are few at any number of documents.
+    return scored.join(F.broadcast(limits), "lang_pred", "left").select(
         "doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "lang_pred", "score",
         F.coalesce(F.col("entropy") <= F.col("limit"), F.lit(False)).alias("sure"))
 
