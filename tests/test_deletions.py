@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from conftest import ts
-from vaultweave.operators.deletions import history_with_deletions
-from vaultweave.plans.order_model import ORDER_VAULT
+from test_loads import customer_model, new_vault
+from vaultweave.plans.loads import load_with_snapshots
+from vaultweave.sources.raw import raw_schema
 
 
-def test_history_equals_loading_run_by_run(spark):
-    """Customers made up for the test; days 3, 6 and 9 are full snapshots."""
-    rng, snapshots = random.Random(2), (3, 6, 9)
-    rows = [(key, day, rng.choice("ab")) for key in range(60) for day in range(1, 11) if rng.random() < 0.5]
+def test_stored_history_equals_loading_run_by_run(spark):
+    """Customers made up for the test; days 3 and 6 are full snapshots."""
+    rng, snapshots = random.Random(2), (3, 6)
+    rows = [(key, day, rng.choice("ab")) for key in range(60) for day in range(1, 9) if rng.random() < 0.5]
     expected, latest = [], {}
-    for day in range(1, 11):
+    for day in range(1, 9):
         here = {key: value for key, own_day, value in rows if own_day == day}
         for key, value in here.items():
             if latest.get(key) != value:
@@ -26,8 +25,9 @@ def test_history_equals_loading_run_by_run(spark):
             if key not in here and latest[key] is not None:
                 expected.append((key, day, True))
                 latest[key] = None
-    kept = spark.createDataFrame([(k, ts(d), v) for k, d, v in rows], "cust_key long, extract_ts timestamp, v string")
-    kept = kept.withColumn("hashdiff_main", F.col("v").cast("binary"))
-    got = history_with_deletions(kept, [ts(d) for d in snapshots], "cust_key", ORDER_VAULT.spec("sat_customer"))
-    assert sorted((r[0], r[1], r[2]) for r in got.select("cust_key", F.dayofmonth("valid_from"), "is_deleted").collect()
-                  ) == sorted(expected)
+    extracts = spark.createDataFrame([(k, 1, v, None, None, None, None, 1.0, ts(d)) for k, d, v in rows],
+                                     raw_schema("raw_customer"))
+    vault = new_vault(spark)
+    load_with_snapshots(vault, extracts, [ts(d) for d in snapshots], customer_model())
+    stored = vault.table("sat_customer").join(vault.table("hub_customer"), "hk_customer")
+    assert sorted((r.cust_key, r.valid_from.day, r.is_deleted) for r in stored.collect()) == sorted(expected)

@@ -81,7 +81,10 @@ class LinkSpec:
 
 @dataclass(frozen=True)
 class SatelliteSpec:
-    """Insert-only history of ``attributes`` of ``parent``, fingerprinted by ``hashdiff``."""
+    """Insert-only history of ``attributes`` of ``parent``, fingerprinted by ``hashdiff``.
+
+    ``personal`` names the attributes that an erasure of personal data removes.
+    """
 
     name: str
     stage: str
@@ -89,6 +92,7 @@ class SatelliteSpec:
     hashdiff: str
     attributes: tuple[str, ...]
     parent_table: str = ""
+    personal: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

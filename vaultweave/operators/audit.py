@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultweave.model import SatelliteSpec, VaultModel
@@ -29,43 +29,37 @@ def _null_key(keys: tuple[str, ...]):
     return cond
 
 
+def _row_digest(columns: list[str]) -> Column:
+    """128 bits that tell different rows apart, NULLs included."""
+    parts = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts))
+
+
 def ingest_validation(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table: rows read, rows with a NULL key, exact repeats and conflicting keys.
 
     ``repeated_rows`` is rows minus distinct rows over all columns;
     ``conflicting_keys`` counts (non-NULL key, batch) groups holding two or more
-    distinct rows.  Both come from aggregates over the distinct rows and their
-    multiplicities; each aggregate is partial before its shuffle, so a key sent
-    many times in one batch costs one row per task.  The two one-row results
-    are combined by a union and a sum.
+    distinct rows.  Each table is scanned once.  Only keys and a digest of each
+    different row are shuffled, and both aggregates are partial before their
+    shuffle, so a key sent many times in one batch costs little.
     """
-    metrics = ("rows_read", "null_key_rows", "repeated_rows", "conflicting_keys")
     parts = []
     for table, keys in RAW_KEYS.items():
-        df = sources[table]
-        columns = [c for c, _ in RAW_COLUMNS[table]]
-        distinct_rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-        totals = distinct_rows.agg(
-            F.sum("copies").alias("rows_read"),
-            F.sum(F.when(_null_key(keys), F.col("copies"))).alias("null_key_rows"),
-            (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-            F.lit(0).alias("conflicting_keys"),
-        )
-        conflicts = (
-            distinct_rows.where(~_null_key(keys))
-            .groupBy(*keys, "extract_ts")
-            .agg(F.count(F.lit(1)).alias("versions"))
-            .agg(
-                F.lit(0).alias("rows_read"),
-                F.lit(0).alias("null_key_rows"),
-                F.lit(0).alias("repeated_rows"),
-                F.count(F.when(F.col("versions") >= 2, 1)).alias("conflicting_keys"),
-            )
-        )
+        digest = _row_digest([c for c, _ in RAW_COLUMNS[table]])
+        different = sources[table].groupBy(*keys, "extract_ts", digest.alias("digest")).agg(
+            F.count(F.lit(1)).alias("copies"))
+        batches = different.groupBy(*keys, "extract_ts").agg(
+            F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
+        totals = {
+            "rows_read": F.sum("copies"),
+            "null_key_rows": F.sum(F.when(_null_key(keys), F.col("copies"))),
+            "repeated_rows": F.sum(F.col("copies") - F.col("versions")),
+            "conflicting_keys": F.count_if(~_null_key(keys) & (F.col("versions") >= 2)),
+        }
         parts.append(
-            totals.unionByName(conflicts).agg(
-                *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in metrics]
-            ).select(F.lit(table).alias("table_name"), *metrics)
+            batches.agg(*[F.coalesce(total, F.lit(0)).cast("bigint").alias(c) for c, total in totals.items()])
+            .select(F.lit(table).alias("table_name"), *totals)
         )
     return _union(parts)
 

@@ -18,14 +18,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultweave.operators import deletions, reading, reconciliation, relationships, slicing
+from vaultweave.model import RunContext
+from vaultweave.operators import reading, reconciliation, relationships, slicing
 from vaultweave.operators.audit import ingest_validation, integrity_audit, null_key_rows
 from vaultweave.operators.change_log import attribute_changes
+from vaultweave.operators.erasure import gone_from_source
 from vaultweave.operators.loaders import hub_delta, keep_one_per_run
 from vaultweave.operators import staging
 from vaultweave.operators.staging import stage
 from vaultweave.plans import loads, mart, upkeep
 from vaultweave.plans.customer_dimension import customer_history
+from vaultweave.plans.late_runs import load_late_run
 from vaultweave.plans.order_facts import order_lifecycle, order_lines
 from vaultweave.plans.order_model import ORDER_VAULT
 from vaultweave.plans.stock import monthly_stock
@@ -43,6 +46,8 @@ DEFAULT_LOAD_DATE = date(2026, 4, 22)
 DEFAULT_AS_OF = datetime(2026, 4, 1, 0, 0, tzinfo=UTC)
 # Extracts from this time on form the incremental part of a load.
 DEFAULT_INCREMENT_FROM = datetime(2026, 6, 1, 0, 0, tzinfo=UTC)
+# Extract that arrives after all others.
+DEFAULT_MISSED_RUN = datetime(2026, 2, 10, 1, 30, tzinfo=UTC)
 # Extract replayed by the stale-run check.
 DEFAULT_STALE_RUN = datetime(2026, 3, 1, 1, 30, tzinfo=UTC)
 
@@ -750,22 +755,23 @@ def _snapshots(spark: SparkSession, source_dir: str, spec) -> tuple[DataFrame, l
 
 
 def deletion_markers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versions of customers and orders from extracts and full snapshots, deletions included.
+    """Versions of customers and orders stored from extracts and full snapshots, deletions included.
 
     A full snapshot is a run like an extract, but a stored key that it lacks is gone and gets
     a deleted version; a key that comes back gets a new one.  One row per version.
     """
-    versions = []
-    for hub in ("hub_customer", "hub_order"):
-        key, spec = ORDER_VAULT.spec(hub).business_key, ORDER_VAULT.stage(ORDER_VAULT.spec(hub).stage)
-        extracts = raw.read_raw(spark, source_dir, spec.source)
+    vault, versions = loads.open_vault(spark, work_location(spark, "deletion_markers")), []
+    for name in ("hub_customer", "hub_order"):
+        hub = ORDER_VAULT.spec(name)
+        spec = ORDER_VAULT.stage(hub.stage)
         snapshots, times = _snapshots(spark, source_dir, spec)
-        kept = keep_one_per_run(stage(extracts.unionByName(snapshots), spec, for_loading=True), spec)
+        rows = raw.read_raw(spark, source_dir, spec.source).unionByName(snapshots)
+        loads.load_with_snapshots(vault, rows, times, loads.stage_model(ORDER_VAULT, spec.name))
         for satellite in ORDER_VAULT.satellites:
             if satellite.stage == spec.name:
-                history = deletions.history_with_deletions(kept, times, key, satellite)
-                versions.append(history.toDF("business_key", "valid_from", "is_deleted")
-                                .select(F.lit(satellite.name).alias("table_name"), "*"))
+                versions.append(vault.table(satellite.name).join(vault.table(name), satellite.parent).select(
+                    F.lit(satellite.name).alias("table_name"), F.col(hub.business_key).alias("business_key"),
+                    "valid_from", "is_deleted"))
     return reduce(DataFrame.unionAll, versions)
 
 
@@ -782,9 +788,43 @@ def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionAll, found)
 
 
+def vault_late_extract_load(spark: SparkSession, source_dir: str, missed: datetime = DEFAULT_MISSED_RUN) -> DataFrame:
+    """Load all runs but one, then the missed one; rows that this adds to and removes from each table."""
+    src = sources(spark, source_dir)
+    vault = loads.open_vault(spark, work_location(spark, "vault_late_extract_load"))
+    runs = [r for r in loads.discover_runs(src) if r.load_ts != missed]
+    loads.load_runs(vault, src, runs)
+    changes = load_late_run(vault, src, RunContext(len(runs) + 1, missed), runs)
+    counts = spark.createDataFrame([(name, *n) for name, n in changes.items()],
+                                   "table_name string, rows_added bigint, rows_removed bigint")
+    return counts.join(upkeep.table_totals(vault, rows_after=lambda _: F.count(F.lit(1))), "table_name")
+
+
 # ----------------------------------------------------------------- upkeep
 
 
+def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the personal data of customers that the latest full snapshot lacks; all versions afterwards.
+
+    Their keys, links and orders stay.
+    """
+    model = loads.stage_model(ORDER_VAULT, "stage_customer")
+    hub, satellite = model.spec("hub_customer"), model.spec("sat_customer")
+    src = sources(spark, source_dir)
+    vault = loads.open_vault(spark, work_location(spark, "customer_erasure"))
+    loads.load_runs(vault, src, loads.discover_runs(src), model)
+    snapshots, times = _snapshots(spark, source_dir, model.stage(hub.stage))
+    if times:
+        present = snapshots.where(F.col("extract_ts") == F.lit(times[-1])).select(
+            F.col("custkey").alias(hub.business_key))
+        gone = gone_from_source(vault.table(hub.name), hub, present, times[-1])
+        if left := upkeep.erase_personal_data(vault, satellite, gone):
+            raise RuntimeError(f"files that still hold erased data: {left}")
+    erased = loads.erased_keys(vault, satellite).select(hub.key, F.lit(True).alias("erased"))
+    return vault.table(satellite.name).join(erased, hub.key, "left").select(
+        hub.key, "valid_from", *satellite.attributes, "hashdiff", F.coalesce("erased", F.lit(False)).alias("erased"))
+
+
 def vault_init(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reset a loaded vault to empty typed tables; columns and row counts of the stored tables.
 

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.model import SOURCE_NAME, HubSpec, LinkSpec, RunContext, SatelliteSpec, StageSpec, VaultModel
+from vaultweave.operators.deletions import deletion_markers
+from vaultweave.operators.erasure import hide_personal_data
 from vaultweave.operators.loaders import (
     INSERT,
     REFUSED,
@@ -176,6 +178,29 @@ def kept_rows(staged: DataFrame, spec: StageSpec, buckets: int | None = None) ->
     return keep_one_per_run(rows.repartition(buckets, spec.key) if buckets else rows.repartition(spec.key), spec)
 
 
+def erased_list(satellite: SatelliteSpec) -> str:
+    """Where a vault keeps the keys whose personal data was erased from a satellite."""
+    return f"_erased_{satellite.name}"
+
+
+def erased_keys(vault: Vault, satellite: SatelliteSpec) -> DataFrame:
+    """The keys erased from a satellite, each with the time ``erased_through`` up to which its data went."""
+    schema = T.StructType([T.StructField(satellite.parent, T.BinaryType()),
+                           T.StructField("erased_through", T.TimestampType())])
+    if not vault.exists(erased_list(satellite)):
+        return vault.spark.createDataFrame([], schema)
+    return vault.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(
+        vault.path(erased_list(satellite)))
+
+
+def without_erased(vault: Vault, kept: DataFrame, tables: Iterable[HubSpec | LinkSpec | SatelliteSpec]) -> DataFrame:
+    """``kept`` without personal data that the vault has erased, so that old extracts don't bring it back."""
+    for table in tables:
+        if isinstance(table, SatelliteSpec) and table.personal and vault.exists(erased_list(table)):
+            kept = hide_personal_data(kept, erased_keys(vault, table), table, "extract_ts", table.hashdiff)
+    return kept
+
+
 def stage_model(model: VaultModel, *stage_names: str) -> VaultModel:
     """The part of ``model`` fed by the named stages."""
     names = set(stage_names)
@@ -304,8 +329,8 @@ def _stage_log(vault: Vault, stage_name: str, commit: str) -> str:
     return f"{_log_path(vault)}/{stage_name}/commit-{commit}"
 
 
-def _log(vault: Vault, stage_name: str, commit: str, group: Sequence[RunContext],
-         results: Sequence[TableResult]) -> None:
+def log_commit(vault: Vault, stage_name: str, commit: str, group: Sequence[RunContext],
+               results: Sequence[TableResult]) -> None:
     """Record the tables that a stage committed; this completes the commit."""
     rows = [(group[0].run_id, group[-1].run_id, group[0].load_ts, group[-1].load_ts,
              r.table_name, r.rows_inserted, r.rows_refused) for r in results]
@@ -382,7 +407,7 @@ def load_runs(
                     vault.spark, f"{_stage_log(vault, spec.name, name)}/_SUCCESS"):
                 return []
             staged = stage(in_group[spec.source], spec, for_loading=True)
-            kept = kept_rows(staged, spec, vault.buckets)
+            kept = without_erased(vault, kept_rows(staged, spec, vault.buckets), model.tables_of_stage(spec.name))
             if materialize == "checkpoint":
                 kept = kept.checkpoint(eager=True)
             else:
@@ -398,7 +423,7 @@ def load_runs(
             finally:
                 kept.unpersist()
             if write:
-                _log(vault, spec.name, name, group, results)
+                log_commit(vault, spec.name, name, group, results)
             return results
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_stages)) as pool:
@@ -451,3 +476,24 @@ def _append(vault: Vault, table: HubSpec | LinkSpec | SatelliteSpec, rows: DataF
         # Neighbouring partitions are joined, so a small batch doesn't leave many tiny files.
         rows = rows.coalesce(-(-size // ROWS_PER_FILE))
     return vault.append(table.name, rows, commit, rebalance=False)
+
+
+def load_with_snapshots(vault: Vault, rows: DataFrame, snapshots: Sequence[datetime], model: VaultModel) -> None:
+    """Load the extracts of one stage in order, some of which are full snapshots of the source.
+
+    After each snapshot, stored keys that it lacks get a deleted version.  ``snapshots`` are the
+    times of these runs, a handful in a year; the runs between two of them load together.
+    """
+    spec, = model.stages
+    values = rows.select(F.unix_micros("extract_ts").alias("us")).distinct().collect()
+    runs = [RunContext(i, from_micros(us)) for i, us in
+            enumerate(sorted(r.us for r in values if r.us is not None), start=1)]
+    for after, until in zip([None, *snapshots], [*snapshots, None], strict=True):
+        group = [r for r in runs if (after is None or r.load_ts > after) and (until is None or r.load_ts <= until)]
+        if group:
+            load_runs(vault, {spec.source: rows}, group, model)
+        if until is not None:
+            keys = stage(rows.where(F.col("extract_ts") == F.lit(until)), spec)
+            for satellite in model.satellites:
+                vault.append(satellite.name, deletion_markers(
+                    vault.table(satellite.name), keys, satellite, RunContext(0, until)))

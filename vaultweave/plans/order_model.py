@@ -189,7 +189,7 @@ SATELLITES = (
                   ("n_name", "n_comment"), "hub_nation"),
     SatelliteSpec("sat_customer", "stage_customer", "hk_customer", "hashdiff_main",
                   ("c_name", "c_address", "c_phone", "c_mktsegment", "c_comment"),
-                  "hub_customer"),
+                  "hub_customer", personal=("c_name", "c_address", "c_phone", "c_comment")),
     SatelliteSpec("sat_customer_balance", "stage_customer", "hk_customer", "hashdiff_balance",
                   ("c_acctbal",), "hub_customer"),
     SatelliteSpec("sat_supplier", "stage_supplier", "hk_supplier", "hashdiff_main",

@@ -172,6 +172,12 @@ class Vault:
                 del unused[path]
         return deleted
 
+    def replaced_files(self, name: str) -> list[str]:
+        """Data files that the table has on storage besides those in force."""
+        current = {path for path, _ in self.data_files(name)}
+        folders = [f"{self.location}/{name}", f"{self.location}/rewritten/{name}"]
+        return [path for path, _, _ in listing(self.spark, folders) if _is_data(path) and path not in current]
+
     def stored_rows(self, name: str) -> DataFrame:
         """The rows of all data files that the table has on storage, in use or not."""
         folders = [f"{self.location}/{name}", f"{self.location}/rewritten/{name}"]
