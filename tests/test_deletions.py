@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from conftest import ts
-from test_loads import customer_model, new_vault
-from vaultweave.plans.loads import load_with_snapshots
-from vaultweave.sources.raw import raw_schema
+from test_loads import new_vault
+from vaultweave.operators.deletions import history_with_deletions
+from vaultweave.plans.order_model import ORDER_VAULT
 
 
 def test_stored_history_equals_loading_run_by_run(spark):
@@ -25,9 +27,11 @@ def test_stored_history_equals_loading_run_by_run(spark):
             if key not in here and latest[key] is not None:
                 expected.append((key, day, True))
                 latest[key] = None
-    extracts = spark.createDataFrame([(k, 1, v, None, None, None, None, 1.0, ts(d)) for k, d, v in rows],
-                                     raw_schema("raw_customer"))
+    kept = spark.createDataFrame([(str(k).encode(), ts(d), v, v.encode()) for k, d, v in rows],
+                                 "hk_customer binary, extract_ts timestamp, c_name string, hashdiff_main binary")
+    kept = kept.withColumns({c: F.lit(None).cast("string") for c in ("c_address", "c_phone", "c_mktsegment", "c_comment")})
     vault = new_vault(spark)
-    load_with_snapshots(vault, extracts, [ts(d) for d in snapshots], customer_model())
-    stored = vault.table("sat_customer").join(vault.table("hub_customer"), "hk_customer")
-    assert sorted((r.cust_key, r.valid_from.day, r.is_deleted) for r in stored.collect()) == sorted(expected)
+    vault.append("sat_customer", history_with_deletions(kept, [ts(d) for d in snapshots], ORDER_VAULT.spec("sat_customer")))
+    stored = vault.table("sat_customer").collect()
+    assert sorted((int(r.hk_customer), r.valid_from.day, r.is_deleted) for r in stored) == sorted(expected)
+    assert {r.c_name.encode() == r.hashdiff for r in stored} == {True}

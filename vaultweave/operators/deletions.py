@@ -11,10 +11,13 @@ every other version; nothing stored is rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultweave.model import RunContext, SatelliteSpec
+from vaultweave.model import OPEN_END, SOURCE_NAME, RunContext, SatelliteSpec
 from vaultweave.operators.reading import latest, not_deleted
 
 
@@ -40,3 +43,29 @@ def deletion_markers(
         F.lit(run.open_end).alias("valid_to"),
         F.lit(True).alias("is_deleted"),
     )
+
+
+def history_with_deletions(kept: DataFrame, snapshots: Sequence[datetime], spec: SatelliteSpec) -> DataFrame:
+    """Every version that an empty satellite gets when extracts and full snapshots load in order.
+
+    ``kept`` holds one row per key and run, snapshot runs among them; ``snapshots`` are
+    the times of the latter, a handful in a year.  At each snapshot a key seen before and
+    missing there is deleted, with the attributes of its latest version.  A version is written
+    wherever the fingerprint, or being deleted, differs from the run before, so all runs
+    take one pass.  Rows are in stored layout.
+    """
+    key = spec.parent
+    rows = kept.select(key, F.col("extract_ts").alias("valid_from"), F.lit(False).alias("is_deleted"),
+                       F.struct(F.col(spec.hashdiff).alias("hashdiff"), *spec.attributes).alias("seen"))
+    times = F.array(*[F.lit(s) for s in snapshots]).cast("array<timestamp>")
+    expected = rows.groupBy(key).agg(F.min("valid_from").alias("first")).select(
+        key, F.explode(F.filter(times, lambda t: t > F.col("first"))).alias("valid_from"))
+    present = rows.where(F.col("valid_from").isin(list(snapshots))).select(key, "valid_from")
+    gone = expected.join(present, [key, "valid_from"], "left_anti").withColumn("is_deleted", F.lit(True))
+    by_key = Window.partitionBy(key).orderBy("valid_from")
+    states = rows.unionByName(gone, allowMissingColumns=True).withColumn(
+        "seen", F.last("seen", ignorenulls=True).over(by_key))
+    state = F.struct("seen.hashdiff", "is_deleted")
+    return (states.withColumn("_same", state.eqNullSafe(F.lag(state).over(by_key))).where(~F.col("_same"))
+            .select(key, F.col("valid_from").alias("load_dts"), "seen.*", F.lit(SOURCE_NAME).alias("record_source"),
+                    "valid_from", F.lit(OPEN_END).alias("valid_to"), "is_deleted"))

@@ -22,6 +22,7 @@ from vaultweave.model import RunContext
 from vaultweave.operators import reading, reconciliation, relationships, slicing
 from vaultweave.operators.audit import ingest_validation, integrity_audit, null_key_rows
 from vaultweave.operators.change_log import attribute_changes
+from vaultweave.operators.deletions import history_with_deletions
 from vaultweave.operators.erasure import gone_from_source
 from vaultweave.operators.loaders import hub_delta, keep_one_per_run
 from vaultweave.operators import staging
@@ -766,9 +767,11 @@ def deletion_markers(spark: SparkSession, source_dir: str) -> DataFrame:
         spec = ORDER_VAULT.stage(hub.stage)
         snapshots, times = _snapshots(spark, source_dir, spec)
         rows = raw.read_raw(spark, source_dir, spec.source).unionByName(snapshots)
-        loads.load_with_snapshots(vault, rows, times, loads.stage_model(ORDER_VAULT, spec.name))
+        kept = keep_one_per_run(stage(rows, spec, for_loading=True), spec)
+        vault.append(name, hub_delta(kept, None, hub))
         for satellite in ORDER_VAULT.satellites:
             if satellite.stage == spec.name:
+                vault.append(satellite.name, history_with_deletions(kept, times, satellite))
                 versions.append(vault.table(satellite.name).join(vault.table(name), satellite.parent).select(
                     F.lit(satellite.name).alias("table_name"), F.col(hub.business_key).alias("business_key"),
                     "valid_from", "is_deleted"))

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultweave.model import SOURCE_NAME, HubSpec, LinkSpec, RunContext, SatelliteSpec, StageSpec, VaultModel
-from vaultweave.operators.deletions import deletion_markers
 from vaultweave.operators.erasure import hide_personal_data
 from vaultweave.operators.loaders import (
     INSERT,
@@ -476,24 +475,3 @@ def _append(vault: Vault, table: HubSpec | LinkSpec | SatelliteSpec, rows: DataF
         # Neighbouring partitions are joined, so a small batch doesn't leave many tiny files.
         rows = rows.coalesce(-(-size // ROWS_PER_FILE))
     return vault.append(table.name, rows, commit, rebalance=False)
-
-
-def load_with_snapshots(vault: Vault, rows: DataFrame, snapshots: Sequence[datetime], model: VaultModel) -> None:
-    """Load the extracts of one stage in order, some of which are full snapshots of the source.
-
-    After each snapshot, stored keys that it lacks get a deleted version.  ``snapshots`` are the
-    times of these runs, a handful in a year; the runs between two of them load together.
-    """
-    spec, = model.stages
-    values = rows.select(F.unix_micros("extract_ts").alias("us")).distinct().collect()
-    runs = [RunContext(i, from_micros(us)) for i, us in
-            enumerate(sorted(r.us for r in values if r.us is not None), start=1)]
-    for after, until in zip([None, *snapshots], [*snapshots, None], strict=True):
-        group = [r for r in runs if (after is None or r.load_ts > after) and (until is None or r.load_ts <= until)]
-        if group:
-            load_runs(vault, {spec.source: rows}, group, model)
-        if until is not None:
-            keys = stage(rows.where(F.col("extract_ts") == F.lit(until)), spec)
-            for satellite in model.satellites:
-                vault.append(satellite.name, deletion_markers(
-                    vault.table(satellite.name), keys, satellite, RunContext(0, until)))
