@@ -67,6 +67,27 @@ def test_whole_rows_are_exchanged_once_per_stage(spark, data_dir, no_automatic_b
         assert "Exchange" not in own_steps(plan_lines(loads.table_delta(ORDER_VAULT.spec(table), kept, None)))
 
 
+def test_each_prepared_partition_has_a_task_of_its_own(spark, data_dir, monkeypatch):
+    """A small load must not put the work of many partitions into the one task that writes its file."""
+    prepared, kept_rows = [], loads.kept_rows
+
+    def noted(*args):
+        prepared.append(kept_rows(*args))
+        return prepared[-1]
+
+    monkeypatch.setattr(loads, "kept_rows", noted)
+    loaded(spark, data_dir)
+    assert prepared[0].rdd.getNumPartitions() == 1
+
+
+def test_tasks_grow_with_the_batch_and_with_what_is_stored(spark, data_dir, monkeypatch):
+    _, vault, _, part, _, _ = loaded(spark, data_dir)
+    tables = part.tables_of_stage("stage_customer")
+    assert [loads.batch_partitions(vault, tables, n) for n in (0, 25_001, 1_000_000, 50_000_000)] == [1, 2, 8, 100]
+    monkeypatch.setattr(loads, "STORED_BYTES_PER_TASK", 100)
+    assert loads.batch_partitions(vault, tables, 1_000_000) > 8
+
+
 def test_a_small_load_shuffles_only_history_of_its_own_keys(spark, data_dir, no_automatic_broadcast):
     _, vault, _, _, _, kept = loaded(spark, data_dir)
     for name in ("hub_customer", "lnk_customer_nation", "sat_customer"):
