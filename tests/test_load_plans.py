@@ -114,6 +114,15 @@ def test_a_bucketed_vault_is_compared_without_shuffling_it(spark, data_dir, no_a
         loads.open_vault(spark, vault.location.rsplit("/", 1)[0], buckets=4)
 
 
+def test_buckets_follow_the_rows_and_not_the_shuffle_setting(spark, data_dir, monkeypatch):
+    src = {"raw_customer": RawSources(spark, f"{data_dir}/sf0.001")["raw_customer"]}
+    cores, rows = spark.sparkContext.defaultParallelism, src["raw_customer"].count()
+    monkeypatch.setattr(loads, "MOST_ROWS_PER_TASK", rows)
+    assert loads.suitable_buckets(src) == cores
+    monkeypatch.setattr(loads, "MOST_ROWS_PER_TASK", 1)
+    assert loads.suitable_buckets(src) == max(cores, rows)
+
+
 def test_upkeep_keeps_the_buckets(spark, data_dir):
     src, vault, runs, part, first, _ = loaded(spark, data_dir, buckets=4)
     vault.rewrite("sat_customer", vault.table("sat_customer").limit(0))
