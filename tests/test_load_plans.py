@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark import StorageLevel
 
+from vaultweave.operators.deletions import history_with_deletions
 from vaultweave.operators.staging import stage
 from vaultweave.plans import loads
 from vaultweave.plans.order_model import ORDER_VAULT
@@ -123,6 +124,12 @@ def test_buckets_follow_the_rows_and_not_the_shuffle_setting(spark, data_dir, mo
     assert loads.suitable_buckets(src) == max(cores, rows)
 
 
+def test_deletions_are_found_without_another_shuffle(spark, data_dir, no_automatic_broadcast):
+    _, _, runs, _, _, kept = loaded(spark, data_dir)
+    history = history_with_deletions(kept, [runs[-1].load_ts], ORDER_VAULT.spec("sat_customer"))
+    assert "Exchange" not in own_steps(plan_lines(history))
+
+
 def test_upkeep_keeps_the_buckets(spark, data_dir):
     src, vault, runs, part, first, _ = loaded(spark, data_dir, buckets=4)
     vault.rewrite("sat_customer", vault.table("sat_customer").limit(0))

@@ -52,16 +52,16 @@ def history_with_deletions(kept: DataFrame, snapshots: Sequence[datetime], spec:
     the times of the latter, a handful in a year.  At each snapshot a key seen before and
     missing there is deleted, with the attributes of its latest version.  A version is written
     wherever the fingerprint, or being deleted, differs from the run before, so all runs
-    take one pass.  Rows are in stored layout.
+    take one pass.  Rows are in stored layout.  If ``kept`` is partitioned by key, nothing is shuffled.
     """
     key = spec.parent
     rows = kept.select(key, F.col("extract_ts").alias("valid_from"), F.lit(False).alias("is_deleted"),
                        F.struct(F.col(spec.hashdiff).alias("hashdiff"), *spec.attributes).alias("seen"))
     times = F.array(*[F.lit(s) for s in snapshots]).cast("array<timestamp>")
-    expected = rows.groupBy(key).agg(F.min("valid_from").alias("first")).select(
-        key, F.explode(F.filter(times, lambda t: t > F.col("first"))).alias("valid_from"))
-    present = rows.where(F.col("valid_from").isin(list(snapshots))).select(key, "valid_from")
-    gone = expected.join(present, [key, "valid_from"], "left_anti").withColumn("is_deleted", F.lit(True))
+    present = F.collect_set(F.when(F.col("valid_from").isin(list(snapshots)), F.col("valid_from")))
+    gone = rows.groupBy(key).agg(F.min("valid_from").alias("first"), present.alias("present")).select(
+        key, F.explode(F.array_except(F.filter(times, lambda t: t > F.col("first")), "present")).alias("valid_from"),
+        F.lit(True).alias("is_deleted"))
     by_key = Window.partitionBy(key).orderBy("valid_from")
     states = rows.unionByName(gone, allowMissingColumns=True).withColumn(
         "seen", F.last("seen", ignorenulls=True).over(by_key))
