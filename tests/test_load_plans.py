@@ -9,7 +9,7 @@ import pytest
 from pyspark import StorageLevel
 
 from vaultweave.operators.deletions import history_with_deletions
-from vaultweave.operators.staging import stage
+from vaultweave.operators.staging import hash_columns, stage
 from vaultweave.plans import loads
 from vaultweave.plans.order_model import ORDER_VAULT
 from vaultweave.sources.raw import RawSources
@@ -68,6 +68,17 @@ def test_whole_rows_are_exchanged_once_per_stage(spark, data_dir, no_automatic_b
         assert "Exchange" not in own_steps(plan_lines(loads.table_delta(ORDER_VAULT.spec(table), kept, None)))
 
 
+def test_the_exchange_of_whole_rows_carries_no_hash_but_the_key(spark, data_dir):
+    src = RawSources(spark, f"{data_dir}/sf0.001")
+    for spec in ORDER_VAULT.stages:
+        staged = stage(src[spec.source], spec, for_loading=True)
+        kept = loads.kept_rows(staged, spec, 4)
+        plan = kept._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        exchanged = plan[next(k for k, line in enumerate(plan) if "RepartitionByExpression" in line) + 1]
+        assert [c for c in hash_columns(spec) if f" AS {c}#" in exchanged] == [spec.key]
+        assert kept.columns == staged.columns
+
+
 def test_each_prepared_partition_has_a_task_of_its_own(spark, data_dir, monkeypatch):
     """A small load must not put the work of many partitions into the one task that writes its file."""
     prepared, kept_rows = [], loads.kept_rows

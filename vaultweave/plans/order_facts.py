@@ -70,14 +70,16 @@ def order_lines(tables: Mapping[str, DataFrame], kept_orders: DataFrame, periods
 
     pairs = (tables["lnk_part_supplier"].select("hlk_part_supplier", "hk_part", "hk_supplier")
              .join(tables["hub_part"].select("hk_part", "part_key"), "hk_part", "left")
-             .join(tables["hub_supplier"].select("hk_supplier", "supp_key"), "hk_supplier", "left"))
+             .join(tables["hub_supplier"].select("hk_supplier", "supp_key"), "hk_supplier", "left")
+             .select("hlk_part_supplier", "part_key", "supp_key"))
     measures = ("l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_returnflag")
+    # The measures come last, so that they are shuffled once; each join before replaces a hash by short keys.
     return (
         tables["lnk_lineitem"].select("hlk_lineitem", "hk_order", "hlk_part_supplier", "l_linenumber")
+        .join(pairs, "hlk_part_supplier", "left").drop("hlk_part_supplier")
+        .join(orders, "hk_order", "left").drop("hk_order")
         .join(current(tables["sat_lineitem"], "hlk_lineitem").select("hlk_lineitem", *measures),
               "hlk_lineitem", "left")
-        .join(pairs, "hlk_part_supplier", "left")
-        .join(orders, "hk_order", "left")
         .select("hlk_lineitem", "order_key", F.col("l_linenumber").alias("line_number"), "part_key", "supp_key",
                 "cust_key", "customer_from", "order_date", *measures)
     )
