@@ -7,7 +7,9 @@ second, and the vault must equal a batch load of all files.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,12 +34,16 @@ def test_stream_with_restart_equals_batch_load(spark):
     rows = make_batches(seed=5, n_runs=6)
     landing_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     days = sorted({r[8] for r in rows})
+    landed_at = int(time.time()) - len(days)
 
     def land(day_index):
         day_rows = [r for r in rows if r[8] == days[day_index]]
         table = pa.Table.from_pylist(
             [dict(zip(raw_schema("raw_customer").fieldNames(), r)) for r in day_rows], ARROW_SCHEMA)
-        pq.write_table(table, f"{landing_dir}/batch-{day_index:03d}.parquet")
+        path = f"{landing_dir}/batch-{day_index:03d}.parquet"
+        pq.write_table(table, path)
+        # A stream takes the oldest file first; files written within a millisecond would have no order.
+        os.utime(path, (landed_at + day_index, landed_at + day_index))
 
     landing = {"raw_customer": continuous.Landing(landing_dir, "*.parquet")}
     streamed = loads.open_vault(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/vault")
