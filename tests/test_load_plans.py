@@ -92,6 +92,11 @@ def test_each_prepared_partition_has_a_task_of_its_own(spark, data_dir, monkeypa
     assert prepared[0].rdd.getNumPartitions() == 1
 
 
+def test_the_times_of_all_tables_pass_one_aggregate(spark, data_dir):
+    times = loads.extract_times(RawSources(spark, f"{data_dir}/sf0.001"))
+    assert times._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
 def test_tasks_grow_with_the_batch_and_with_what_is_stored(spark, data_dir, monkeypatch):
     _, vault, _, part, _, _ = loaded(spark, data_dir)
     tables = part.tables_of_stage("stage_customer")
