@@ -12,7 +12,7 @@ from vaultweave.operators.deletions import history_with_deletions
 from vaultweave.operators.staging import hash_columns, stage
 from vaultweave.plans import loads
 from vaultweave.plans.order_model import ORDER_VAULT
-from vaultweave.sources.raw import RawSources
+from vaultweave.sources.raw import RAW_TABLES, RawSources
 
 
 def plan_lines(df) -> list[str]:
@@ -92,6 +92,16 @@ def test_each_prepared_partition_has_a_task_of_its_own(spark, data_dir, monkeypa
     assert prepared[0].rdd.getNumPartitions() == 1
 
 
+def test_repeated_rows_do_not_put_several_partitions_into_one_task(spark, data_dir, monkeypatch):
+    customers = RawSources(spark, f"{data_dir}/sf0.001")["raw_customer"]
+    monkeypatch.setattr(loads, "ROWS_PER_FILE", customers.count())
+    src = {"raw_customer": customers.union(customers).union(customers)}
+    runs = loads.discover_runs({name: customers for name in RAW_TABLES})
+    vault = loads.open_vault(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    loads.load_runs(vault, src, runs, loads.stage_model(ORDER_VAULT, "stage_customer"))
+    assert len(vault.data_files("sat_customer")) == 3
+
+
 def test_the_times_of_all_tables_pass_one_aggregate(spark, data_dir):
     times = loads.extract_times(RawSources(spark, f"{data_dir}/sf0.001"))
     assert times._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
