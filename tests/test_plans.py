@@ -7,7 +7,7 @@ import pytest
 from vaultweave.operators import slicing
 from vaultweave.operators.loaders import keep_one_per_run
 from vaultweave.operators.staging import stage
-from vaultweave.plans import jobs, mart
+from vaultweave.plans import jobs, loads, mart
 from vaultweave.plans.order_model import ORDER_VAULT
 from vaultweave.sources.raw import RawSources
 
@@ -45,3 +45,17 @@ def test_no_python_or_cartesian_product_in_mart(spark, data_dir):
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                       "BroadcastNestedLoopJoin"):
         assert forbidden not in text
+
+
+def test_the_mart_of_a_past_time_loads_the_vault_in_one_go(spark, data_dir, monkeypatch):
+    """Stage after stage would leave most cores idle while the small tables are loaded."""
+    calls, load_runs = [], loads.load_runs
+
+    def noted(vault, sources, runs, model):
+        calls.append({s.name for s in model.stages})
+        return load_runs(vault, sources, runs, model)
+
+    monkeypatch.setattr(jobs, "_FULL_VAULTS", {})
+    monkeypatch.setattr(loads, "load_runs", noted)
+    assert jobs.mart_as_of(spark, f"{data_dir}/sf0.001").count() > 0
+    assert calls == [{s.name for s in ORDER_VAULT.stages}]
