@@ -69,13 +69,18 @@ def null_key_rows(df: DataFrame, table: str) -> DataFrame:
     return df.where(_null_key(RAW_KEYS[table]))
 
 
-def _row(check: str, table: str, detail: str, violations) -> DataFrame:
-    return violations.select(
-        F.lit(check).alias("check_name"),
-        F.lit(table).alias("table_name"),
-        F.lit(detail).alias("detail"),
-        F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"),
-    )
+def _rows(totals: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """One row per check (its name, table and detail), whose violations are the columns of ``totals``, in order."""
+    rows = [
+        F.struct(
+            F.lit(check).alias("check_name"),
+            F.lit(table).alias("table_name"),
+            F.lit(detail).alias("detail"),
+            F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias("violations"),
+        )
+        for (check, table, detail), column in zip(checks, totals.columns, strict=True)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def integrity_audit(tables: Mapping[str, DataFrame], model: VaultModel) -> DataFrame:
@@ -84,39 +89,43 @@ def integrity_audit(tables: Mapping[str, DataFrame], model: VaultModel) -> DataF
     One row per check and table (and parent column for ``missing_parent``),
     zeros included.
     """
-    parts = []
-    keyed = [(h.name, h.key) for h in model.hubs] + [(lk.name, lk.key) for lk in model.links]
-    for name, key in keyed:
-        t = tables[name]
-        parts.append(_row("duplicate_key", name, "",
-                          t.agg((F.count(F.lit(1)) - F.countDistinct(key)).alias("v"))))
-    for sat in model.satellites:
-        checks = _version_checks(tables[sat.name], sat)
-        for check in ("duplicate_version", "repeated_hashdiff"):
-            parts.append(_row(check, sat.name, "", checks.select(F.col(check).alias("v"))))
-    key_of = {name: key for name, key in keyed}
+    parts = [_key_checks(tables, model, t.name, t.key) for t in (*model.hubs, *model.links)]
+    parts += [_rows(_version_checks(tables[s.name], s),
+                    [("duplicate_version", s.name, ""), ("repeated_hashdiff", s.name, "")])
+              for s in model.satellites]
+    return _union(parts)
+
+
+def _key_checks(tables: Mapping[str, DataFrame], model: VaultModel, name: str, key: str) -> DataFrame:
+    """Duplicate keys of a hub or link, and the keys that links and satellites refer to but it lacks.
+
+    One aggregate counts each key in all these tables, so keys are shuffled once and never
+    joined.  It is partial before the shuffle: a parent on many rows costs one row per task.
+    """
+    checks = [("duplicate_key", name, "")]
+    keys = [tables[name].select(F.col(key).alias("key"))]
     for link in model.links:
-        t = tables[link.name]
-        for parent_col, parent_table in zip(link.parents, link.parent_tables):
-            parent_keys = tables[parent_table].select(
-                F.col(key_of[parent_table]).alias(parent_col)).distinct()
-            # Counted per parent first, so a parent on many rows costs one row per task.
-            missing = (
-                t.groupBy(parent_col).agg(F.count(F.lit(1)).alias("n"))
-                .join(parent_keys, parent_col, "left_anti")
-                .agg(F.sum("n").alias("v"))
-            )
-            parts.append(_row("missing_parent", link.name, parent_col, missing))
+        for column, parent_table in zip(link.parents, link.parent_tables):
+            if parent_table == name:
+                checks.append(("missing_parent", link.name, column))
+                keys.append(tables[link.name].select(F.col(column).alias("key")))
     for sat in model.satellites:
-        parent_keys = tables[sat.parent_table].select(
-            F.col(key_of[sat.parent_table]).alias(sat.parent)).distinct()
-        missing = (
-            tables[sat.name].select(sat.parent).distinct()
-            .join(parent_keys, sat.parent, "left_anti")
-            .agg(F.count(F.lit(1)).alias("v"))
-        )
-        parts.append(_row("missing_hub", sat.name, "", missing))
-    return _union(parts)
+        if sat.parent_table == name:
+            checks.append(("missing_hub", sat.name, ""))
+            keys.append(tables[sat.name].select(F.col(sat.parent).alias("key")))
+    counts = (
+        _union([rows.withColumn("place", F.lit(place)) for place, rows in enumerate(keys)])
+        .groupBy("key")
+        .agg(*[F.count_if(F.col("place") == place).alias(f"rows_{place}") for place in range(len(keys))])
+    )
+    # NULL is no key: it is never stored as one and never found.
+    stored = F.col("key").isNotNull() & (F.col("rows_0") > 0)
+    totals = [F.sum("rows_0") - F.count_if(stored)]
+    for place, (check, _, _) in enumerate(checks[1:], start=1):
+        rows = F.col(f"rows_{place}")
+        # A link counts its rows, a satellite the keys that it has versions of.
+        totals.append(F.sum(F.when(~stored, rows)) if check == "missing_parent" else F.count_if(~stored & (rows > 0)))
+    return _rows(counts.agg(*[total.alias(f"violations_{place}") for place, total in enumerate(totals)]), checks)
 
 
 def _version_checks(sat_rows: DataFrame, sat: SatelliteSpec) -> DataFrame:
